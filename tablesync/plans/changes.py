@@ -124,8 +124,9 @@ def apply_change_sets_in_order_job(spark: SparkSession, data_dir: str) -> DataFr
     rep = Replication(spark, data_dir)
     target = rep.warehouse_copy(TABLE)
     layout = rep.layout(TABLE)
-    sets = [rep.change_set(TABLE, target.schema, name) for name in rep.change_set_names]
-    result, _ = merge.fold_change_sets(target, sets, layout.keys, layout.non_keys, materialize=_materializer(spark))
+    materialize = _materializer(spark)
+    sets = rep.change_sets(TABLE, target.schema, rep.change_set_names)
+    result, _ = merge.fold_change_sets(target, sets, layout.keys, layout.non_keys, materialize=materialize)
     return result
 
 

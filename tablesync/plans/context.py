@@ -17,6 +17,10 @@ from tablesync.sources.tables import read_table
 DEFAULT_OWNER = "SRDW"
 
 
+# Collected layouts per (application, data folder, owner, dictionary file times).
+_LAYOUT_CACHE: dict[tuple, dict[str, TableLayout]] = {}
+
+
 class SyncError(RuntimeError):
     """A table cannot be synced (no key, no dictionary entry, no warehouse copy, bad record)."""
 
@@ -47,9 +51,15 @@ class Replication:
 
     @cached_property
     def layouts(self) -> dict[str, TableLayout]:
-        return collect_layouts(
-            self.table("dict_columns"), self.table("dict_indexes"), self.table("dict_index_columns"), self.owner
-        )
+        """Layouts of the owner's tables, reused while the dictionary snapshots are unchanged."""
+        from tablesync.sources import fs
+
+        names = ("dict_columns", "dict_indexes", "dict_index_columns")
+        stamp = tuple(fs.modified(self.spark, f"{self.data_dir.rstrip('/')}/{n}.parquet") for n in names)
+        key = (self.spark.sparkContext.applicationId, self.data_dir, self.owner, stamp)
+        if key not in _LAYOUT_CACHE:
+            _LAYOUT_CACHE[key] = collect_layouts(*(self.table(n) for n in names), self.owner)
+        return _LAYOUT_CACHE[key]
 
     def layout(self, table_name: str) -> TableLayout:
         """The change-file layout of a table; raises :class:`SyncError` when it cannot be synced."""
@@ -122,3 +132,26 @@ class Replication:
             self.updates(table_name, schema, landing_dir).select(*columns),
             self.deletes(table_name, schema, landing_dir).select(*keys),
         )
+
+    def change_sets(self, table_name: str, schema: StructType, landing_dirs: list[str]) -> list[ChangeSet]:
+        """Several change sets of a table, parsed and typed once and checkpointed.
+
+        The typed change rows are as large as the change volume, not the
+        table; materializing them once saves re-reading and re-parsing the
+        records for every set applied.
+        """
+        if not landing_dirs:
+            return []
+        columns = [f.name for f in schema.fields]
+        keys = self.layout(table_name).keys
+        wanted = F.col("landing_dir").isin(landing_dirs)
+        updates = self.updates(table_name, schema).where(wanted).drop("record_no").checkpoint(eager=True)
+        deletes = self.deletes(table_name, schema).where(wanted).drop("record_no").checkpoint(eager=True)
+        return [
+            ChangeSet(
+                name,
+                updates.where(F.col("landing_dir") == name).select(*columns),
+                deletes.where(F.col("landing_dir") == name).select(*keys),
+            )
+            for name in landing_dirs
+        ]

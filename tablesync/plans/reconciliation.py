@@ -221,3 +221,15 @@ def freshness_report_job(spark: SparkSession, data_dir: str, as_of: datetime = D
     return inventory.select("table_schema", "table_name", last_sync.alias("last_sync")).withColumn(
         "stale", F.col("last_sync").isNull() | (F.col("last_sync") < limit)
     )
+
+
+def discover_candidate_keys_job(spark: SparkSession, data_dir: str, max_size: int = 4) -> DataFrame:
+    """Minimal column sets (one to four columns) that identify rows of each source table."""
+    from tablesync.operators.profiling import candidate_keys
+
+    rep = Replication(spark, data_dir)
+    rows = []
+    for table in ("enrollment_src", "student_src"):
+        for key in candidate_keys(rep.table(table), max_size):
+            rows.append((table, key, len(key)))
+    return spark.createDataFrame(rows, "table_name string, columns array<string>, size int")

@@ -106,7 +106,7 @@ def sync_one_table(
     schema = target.schema
     bad = first_bad_record(rep, table_name, schema, pending)
     applicable = [s for s in pending if bad is None or s < bad[0]]
-    change_sets = [rep.change_set(table_name, schema, s) for s in applicable]
+    change_sets = rep.change_sets(table_name, schema, applicable)
     if count_rows:
         run.rows_before = target.count()
     result, counts = merge.fold_change_sets(

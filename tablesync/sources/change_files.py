@@ -49,8 +49,15 @@ def parse_change_records(records: DataFrame) -> DataFrame:
 
 
 def parse_change_text(texts: DataFrame) -> DataFrame:
-    """Decoded records (``landing_dir, file_name, record_no, text``) split into fields."""
-    return texts.select("landing_dir", "file_name", "record_no", change_file_fields(F.col("text")).alias("fields"))
+    """Decoded records (``landing_dir, file_name, record_no, text``) split into fields.
+
+    The split is produced by a generator so that filters on single fields
+    (such as the non-NULL key checks joins infer) are not pushed below it,
+    which would repeat the decode and split once per filtered field.
+    """
+    return texts.select(
+        "landing_dir", "file_name", "record_no", F.explode(F.array(change_file_fields(F.col("text")))).alias("fields")
+    )
 
 
 def table_records(records: DataFrame, table_name: str, kind: str) -> DataFrame:

@@ -61,3 +61,12 @@ def read_text(spark: SparkSession, path: str) -> str:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def modified(spark: SparkSession, path: str) -> int:
+    """Modification time (ms) of a file, or of the newest entry below a folder."""
+    fs, jpath = _path(spark, path)
+    status = fs.getFileStatus(jpath)
+    if not status.isDirectory():
+        return int(status.getModificationTime())
+    return max([int(s.getModificationTime()) for s in fs.listStatus(jpath)] or [int(status.getModificationTime())])
