@@ -128,23 +128,40 @@ def encode_change_field(field: Column) -> Column:
 def stage_feed(fields: DataFrame, stage_dir: str, table: str, kind: str) -> str:
     """Put a gzip-compressed copy of one change file (``record_no, fields``) in the stage.
 
-    The file replaces the staged file of the same table and kind.  Records
-    keep their order; a change file is one gzip stream, read by one task.
+    The copy becomes the current staged file of its table and kind: it is
+    written as the next numbered version inside ``<TABLE>_<Kind>.csv.gz`` and
+    readers take the latest complete version, so the previous copy is replaced
+    without deleting anything.  Records keep their order; a change file is one
+    gzip stream, read by one task.
     """
-    path = f"{stage_dir.rstrip('/')}/{table}_{kind.capitalize()}.csv.gz"
+    from tablesync.sources import fs
+
+    folder = f"{stage_dir.rstrip('/')}/{table}_{kind.capitalize()}.csv.gz"
+    version = len([n for n in fs.list_names(fields.sparkSession, folder) if n.startswith("v")]) + 1
+    path = f"{folder}/v{version:06d}"
     line = F.array_join(F.transform(F.col("fields"), encode_change_field), "\t")
     (
         fields.orderBy("record_no")
         .select(line.alias("value"))
         .coalesce(1)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("compression", "gzip")
         .text(path)
     )
-    return path
+    return folder
+
+
+def current_stage_file(spark: SparkSession, folder: str) -> str:
+    """The latest complete version of a staged file."""
+    from tablesync.sources import fs
+
+    versions = [n for n in fs.list_names(spark, folder) if n.startswith("v") and fs.exists(spark, f"{folder}/{n}/_SUCCESS")]
+    if not versions:
+        raise FileNotFoundError(f"nothing staged in {folder}")
+    return f"{folder}/{versions[-1]}"
 
 
-def read_stage(spark: SparkSession, path: str) -> DataFrame:
-    """``record_no, fields`` of a staged change file."""
-    records = read_records(spark, path, sep="\t")
+def read_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """``record_no, fields`` of the current version of a staged change file."""
+    records = read_records(spark, current_stage_file(spark, folder), sep="\t")
     return records.select("record_no", change_file_fields(F.col("record")).alias("fields"))
