@@ -16,6 +16,7 @@ run resumes without applying a set twice.
 from __future__ import annotations
 
 import json
+import logging
 import time
 from dataclasses import dataclass, field
 
@@ -30,6 +31,8 @@ from tablesync.session import checkpoint_root, new_work_dir
 from tablesync.sources.change_files import cast_failures, table_records
 from tablesync.sources.warehouse import Warehouse, stamp_comment
 
+LOG = logging.getLogger(__name__)
+
 REPORT_SCHEMA = "landing_dir string, table_name string, status string, inserted bigint, updated bigint, unchanged bigint, deleted bigint"
 
 
@@ -115,8 +118,12 @@ def sync_one_table(
     report = [_row(s, table_name, "applied", **c) for s, c in zip(applicable, counts)]
     if bad is not None:
         run.error = f"{table_name}: change set {bad[0]} record {bad[1]}: column {bad[2]} does not cast"
+        report_error = {"error": run.error}
         rest = [s for s in pending if s >= bad[0]]
-        report += [_row(s, table_name, "failed" if i == 0 else "skipped") for i, s in enumerate(rest)]
+        report += [
+            {**_row(s, table_name, "failed"), **report_error} if i == 0 else _row(s, table_name, "skipped")
+            for i, s in enumerate(rest)
+        ]
     run.report = report
     _commit(warehouse, table_name, result if applicable else None, handled, report, stamp)
     if count_rows:
@@ -177,8 +184,15 @@ def sync_landing_dir(
     return runs
 
 
+REPORT_COLUMNS = ["landing_dir", "table_name", "status", *merge.REPORT_ACTIONS]
+
+
+def _report_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame([tuple(r.get(c) for c in REPORT_COLUMNS) for r in rows], REPORT_SCHEMA)
+
+
 def _report_frame(spark: SparkSession, runs: list[TableRun]) -> DataFrame:
-    return spark.createDataFrame([r for run in runs for r in run.report], REPORT_SCHEMA)
+    return _report_rows(spark, [r for run in runs for r in run.report])
 
 
 def sync_landing_dir_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,8 +235,7 @@ def resume_sync_after_failure_job(spark: SparkSession, data_dir: str, stop_after
         pass
     first = [dict(r) for name in done for r in warehouse.meta(name).get("handled", {}).values()] if done else []
     second = sync_landing_dir(spark, data_dir, warehouse)
-    rows = first + [r for run in second for r in run.report]
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+    return _report_rows(spark, first + [r for run in second for r in run.report])
 
 
 def sync_warehouse_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +268,10 @@ def sync_table(spark: SparkSession, data_dir: str, warehouse: Warehouse, table_n
     rep = Replication(spark, data_dir, owner=owner)
     rep.layout(table_name)
     sets = _tables_and_sets(rep).get(table_name, [])
-    return sync_one_table(rep, warehouse, table_name, sets, stamp=stamp)
+    run = sync_one_table(rep, warehouse, table_name, sets, stamp=stamp)
+    if run.error:
+        LOG.warning("sync of %s stopped: %s", table_name, run.error)
+    return run
 
 
 def sync_table_job(spark: SparkSession, data_dir: str, table_name: str = "ENROLLMENT") -> DataFrame:
