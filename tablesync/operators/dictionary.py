@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import DataType, DecimalType, DoubleType, StructField, StructType, _parse_datatype_string
 
 from tablesync.functions.types import passthrough_type, spark_type
 
@@ -105,14 +105,15 @@ def function_index_key_columns(dict_columns: DataFrame, key_columns: DataFrame)
     ).select("owner", "table_name", "index_name", "column_name")
 
 
-def owner_key_conflicts(key_columns: DataFrame, owner: str) -> DataFrame:
+def owner_key_conflicts(key_columns: DataFrame, owner: str, tables: DataFrame) -> DataFrame:
     """Columns an owner-blind key lookup would add to ``owner``'s keys.
 
+    ``tables`` names the owner's tables (``table_name``), with or without a key.
     The owner-blind lookup takes unique-index columns of every owner's table
     with the same name.  ``other_owner`` is the smallest owner contributing.
     """
     own = key_columns.where(F.col("owner") == owner)
-    blind = key_columns.join(own.select("table_name").distinct(), "table_name", "left_semi")
+    blind = key_columns.join(tables.select("table_name").distinct(), "table_name", "left_semi")
     extra = blind.join(own.select("table_name", "column_name"), ["table_name", "column_name"], "left_anti")
     return extra.groupBy("table_name", "column_name").agg(F.min("owner").alias("other_owner"))
 
@@ -219,11 +220,24 @@ def dictionary_schema(dict_columns: DataFrame, owner: str, table_name: str) -> S
     return StructType(fields)
 
 
+def dictionary_schemas(dict_columns: DataFrame, owner: str, table_names: list[str]) -> dict[str, StructType]:
+    """Schemas of several tables from one read of the dictionary, without the columns that Spark has no type for."""
+    wanted = dict_columns.where((F.col("owner") == owner) & F.col("table_name").isin(table_names))
+    schemas = {name: StructType([]) for name in table_names}
+    for r in spark_table_schema(wanted).where("spark_type IS NOT NULL").orderBy("table_name", "column_id").collect():
+        schemas[r.table_name] = schemas[r.table_name].add(r.column_name.lower(), _schema_type(r.spark_type), True)
+    return schemas
+
+
 def _schema_type(name: str) -> DataType:
-    """Parse a type name; a NUMBER(p,s) with s > p (values below one) becomes decimal(s,s)."""
+    """Parse a type name, widening NUMBER(p,s) where Spark's decimals need more digits.
+
+    With s > p (values below one) it becomes decimal(s,s), with s < 0 (values
+    rounded left of the point) decimal(p-s,0); what exceeds 38 digits is a double.
+    """
     match = re.fullmatch(r"decimal\((\d+),(-?\d+)\)", name)
     if match:
         precision, scale = int(match.group(1)), int(match.group(2))
-        scale = max(scale, 0)
-        return DecimalType(min(max(precision, scale), 38), min(scale, 38))
+        digits = max(precision, scale) if scale >= 0 else precision - scale
+        return DecimalType(digits, max(scale, 0)) if digits <= 38 else DoubleType()
     return _parse_datatype_string(name)

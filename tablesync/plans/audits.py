@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tablesync.functions.casts import cast_fails
 from tablesync.functions.fields import field_at
-from tablesync.operators.dictionary import TableLayout, dictionary_schema
+from tablesync.operators.dictionary import TableLayout, dictionary_schemas
 from tablesync.operators.merge import key_not_null
 from tablesync.plans.context import Replication
 from tablesync.sources.change_files import file_kind, file_table, parse_change_records
@@ -157,12 +157,15 @@ def net_change_per_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _layout_tables(rep: Replication) -> dict[str, tuple[TableLayout, StructType]]:
-    """Tables with dictionary columns and a key, with their dictionary-typed schema."""
-    out = {}
-    for name, layout in rep.layouts.items():
-        if layout.keys:
-            out[name] = (layout, dictionary_schema(rep.table("dict_columns"), rep.owner, name))
-    return out
+    """Tables with landed change files, dictionary columns and a key, with the types of their columns.
+
+    Columns of types without a Spark counterpart are left out of the schema, so
+    their fields are not checked.
+    """
+    names = rep.table("landed_file").select(file_table(F.col("file_name")).alias("t")).distinct().collect()
+    landed = [r.t for r in names if r.t in rep.layouts and rep.layouts[r.t].keys]
+    schemas = dictionary_schemas(rep.table("dict_columns"), rep.owner, landed)
+    return {name: (rep.layouts[name], schemas[name]) for name in sorted(landed)}
 
 
 def _placed_checks(parsed: DataFrame, layout: TableLayout, schema: StructType, keys_only: bool):
@@ -183,36 +186,31 @@ def quarantine_change_records(rep: Replication) -> tuple[DataFrame, DataFrame]:
     'short': fewer fields than key columns; 'cast': a field that does not cast
     to its column's dictionary type (``column_name`` is the first such column).
     """
-    parsed = parse_change_records(rep.records()).withColumn("_table", file_table(F.col("file_name"))).withColumn(
-        "_kind", file_kind(F.col("file_name"))
-    )
-    good_parts, bad_parts = [], []
+    parsed = parse_change_records(rep.records())
+    nothing = F.lit(None).cast("string")
+    known, short, first_bad = F.lit(False), F.lit(False), nothing
     for name, (layout, schema) in _layout_tables(rep).items():
         for kind in ("update", "delete"):
-            recs = parsed.where((F.col("_table") == name) & (F.col("_kind") == kind))
-            checks = _placed_checks(recs, layout, schema, keys_only=(kind == "delete"))
-            first_bad = reduce(
-                lambda acc, chk: F.when(chk[2], F.lit(chk[0])).otherwise(acc),
-                reversed(checks),
-                F.lit(None).cast("string"),
-            )
-            short = F.size("fields") < len(layout.keys)
-            flagged = recs.select(
-                "landing_dir",
-                "file_name",
-                "record_no",
-                "fields",
-                F.when(short, F.lit("short")).when(first_bad.isNotNull(), F.lit("cast")).alias("reason"),
-                F.when(~short, first_bad).alias("column_name"),
-            )
-            bad_parts.append(flagged.where(F.col("reason").isNotNull()).drop("fields"))
-            good_parts.append(flagged.where(F.col("reason").isNull()).drop("reason", "column_name"))
-    if not bad_parts:
-        empty = parsed.limit(0)
-        return empty.select("landing_dir", "file_name", "record_no", "fields"), empty.select(
-            "landing_dir", "file_name", "record_no", F.lit(None).cast("string").alias("reason"), F.lit(None).cast("string").alias("column_name")
+            here = (file_table(F.col("file_name")) == name) & (file_kind(F.col("file_name")) == kind)
+            bad_column = nothing
+            for column, _, fails in reversed(_placed_checks(parsed, layout, schema, keys_only=(kind == "delete"))):
+                bad_column = F.when(fails, F.lit(column)).otherwise(bad_column)
+            known = known | here
+            short = F.when(here, F.size("fields") < len(layout.keys)).otherwise(short)
+            first_bad = F.when(here, bad_column).otherwise(first_bad)
+    flagged = (
+        parsed.where(known)
+        .select("landing_dir", "file_name", "record_no", "fields", short.alias("short"), first_bad.alias("bad_column"))
+        .select(
+            "landing_dir",
+            "file_name",
+            "record_no",
+            "fields",
+            F.when(F.col("short"), F.lit("short")).when(F.col("bad_column").isNotNull(), F.lit("cast")).alias("reason"),
+            F.when(~F.col("short"), F.col("bad_column")).alias("column_name"),
         )
-    return reduce(DataFrame.unionByName, good_parts), reduce(DataFrame.unionByName, bad_parts)
+    )
+    return flagged.where("reason IS NULL").drop("reason", "column_name"), flagged.where("reason IS NOT NULL").drop("fields")
 
 
 def quarantine_bad_change_records_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tablesync.operators.dictionary import TableLayout, collect_layouts, dictionary_schema
 from tablesync.operators.merge import ChangeSet
+from tablesync.session import apply_settings, checkpoint_root
 from tablesync.sources.change_files import bind_fields, table_records
 from tablesync.sources.tables import read_table
 
@@ -34,6 +35,9 @@ class Replication:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, owner: str = DEFAULT_OWNER):
+        # Plans that decode change records need the settings on any session.
+        apply_settings(spark)
+        checkpoint_root(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.owner = owner

@@ -47,8 +47,8 @@ def function_index_key_columns_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def owner_key_conflicts_job(spark: SparkSession, data_dir: str, owner: str = DEFAULT_OWNER) -> DataFrame:
     """Columns an owner-blind key lookup would wrongly add to the owner's keys."""
-    _, _, keys = _dict(spark, data_dir)
-    return d.owner_key_conflicts(keys, owner)
+    _, cols, keys = _dict(spark, data_dir)
+    return d.owner_key_conflicts(keys, owner, cols.where(F.col("owner") == owner))
 
 
 def map_column_types_job(spark: SparkSession, data_dir: str) -> DataFrame:

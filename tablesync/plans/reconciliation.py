@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablesync.operators import reconcile
 from tablesync.operators.merge import key_not_null
+from tablesync.session import new_work_dir
 from tablesync.plans.context import Replication
 
 TRACKED = ["ENROLLMENT", "STUDENT"]
@@ -85,14 +86,23 @@ def reconcile_counts(rep: Replication, live: bool) -> DataFrame:
     return reconcile.reconcile_counts(_sources(rep), _targets(rep), reconcile.live_filter() if live else None)
 
 
+def _delivered(spark: SparkSession, data_dir: str, live: bool) -> DataFrame:
+    """Writes both parts of the report below one new folder, and returns the count differences."""
+    differences, empty = reconcile_report(spark, data_dir, live)
+    out = new_work_dir(spark, "reconcile")
+    differences.write.parquet(f"{out}/differences")
+    empty.write.parquet(f"{out}/empty_tables")
+    return spark.read.parquet(f"{out}/differences")
+
+
 def reconcile_live_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live source rows versus all warehouse rows, per tracked table."""
-    return reconcile_report(spark, data_dir, live=True)[0]
+    return _delivered(spark, data_dir, live=True)
 
 
 def reconcile_all_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All source rows versus all warehouse rows, per tracked table."""
-    return reconcile_report(spark, data_dir, live=False)[0]
+    return _delivered(spark, data_dir, live=False)
 
 
 def housekeeping_breakdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,18 +164,14 @@ def column_level_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.column_level_diff(rep.table("enrollment_src"), rep.table("enrollment_tgt"), ENROLLMENT_KEY)
 
 
-# Keys examined by the sampled comparison: enough for a few percent of relative
-# error on mismatch rates above one percent, however large the tables are.
-SAMPLE_KEYS = 50_000
+# The share of keys that the sampled comparison examines.
+SAMPLED_SHARE = 0.5
 
 
-def sampled_mismatch_rate_job(spark: SparkSession, data_dir: str, sample_keys: int = SAMPLE_KEYS) -> DataFrame:
-    """Share of source ENROLLMENT keys whose warehouse copy is missing, repeated or different, from a key sample."""
+def sampled_mismatch_rate_job(spark: SparkSession, data_dir: str, share: float = SAMPLED_SHARE) -> DataFrame:
+    """Share of source ENROLLMENT keys whose warehouse copy is missing, repeated or different, from a sample of keys."""
     rep = Replication(spark, data_dir)
-    source = rep.table("enrollment_src")
-    total = source.count()
-    fraction = 1.0 if total <= sample_keys else sample_keys / total
-    return reconcile.sampled_mismatch_rate(source, rep.table("enrollment_tgt"), ENROLLMENT_KEY, fraction)
+    return reconcile.sampled_mismatch_rate(rep.table("enrollment_src"), rep.table("enrollment_tgt"), ENROLLMENT_KEY, share)
 
 
 def largest_key_groups_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -209,7 +215,7 @@ def null_key_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # A table is stale when its last sync is older than this many days.
 STALE_AFTER_DAYS = 7
 DEFAULT_AS_OF = datetime(2027, 1, 1)
-STAMP_PATTERN = r"^Updated at (\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\.$"
+STAMP_PATTERN = r"^Updated at (\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\.\z"
 
 
 def freshness_report_job(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

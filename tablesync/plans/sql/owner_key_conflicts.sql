@@ -13,6 +13,6 @@ WITH idx AS (
 )
 SELECT b.table_name, b.column_name, min(b.owner) AS other_owner
 FROM keys b
-WHERE b.table_name IN (SELECT table_name FROM keys WHERE owner = 'SRDW')
+WHERE b.table_name IN (SELECT table_name FROM dict_columns WHERE owner = 'SRDW')
   AND NOT EXISTS (SELECT 1 FROM keys s WHERE s.owner = 'SRDW' AND s.table_name = b.table_name AND s.column_name = b.column_name)
 GROUP BY b.table_name, b.column_name

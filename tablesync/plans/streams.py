@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import StreamingQueryException
 
 from tablesync.plans.context import Replication
-from tablesync.plans.sync import _seed
+from tablesync.plans.sync import register_copy
 from tablesync.session import new_work_dir
 from tablesync.sources.warehouse import Warehouse
 from tablesync.streaming.change_stream import stream_change_sets
@@ -18,16 +18,20 @@ def _setup(spark: SparkSession, data_dir: str, purpose: str):
     rep = Replication(spark, data_dir)
     work = new_work_dir(spark, purpose)
     warehouse = Warehouse(spark, f"{work}/warehouse")
-    _seed(warehouse, rep, TABLE)
+    register_copy(warehouse, rep, TABLE)
     return rep, warehouse, work
 
 
+def _landing_area(data_dir: str) -> tuple[str, str]:
+    """The change records and the listing of landed files."""
+    return f"{data_dir.rstrip('/')}/change_record.parquet", f"{data_dir.rstrip('/')}/landed_file.parquet"
+
+
 def stream_change_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """ENROLLMENT after applying the landing area read as a stream of change sets."""
     rep, warehouse, work = _setup(spark, data_dir, "stream")
-    stream_change_sets(
-        spark, data_dir, warehouse, TABLE, rep.layout(TABLE), f"{work}/checkpoint", file_pattern="change_record.parquet"
-    )
+    records, listing = _landing_area(data_dir)
+    stream_change_sets(spark, records, warehouse, TABLE, rep.layout(TABLE), f"{work}/checkpoint", listing)
     return warehouse.read(TABLE)
 
 
@@ -47,9 +51,10 @@ def stream_restart_replay_job(spark: SparkSession, data_dir: str, stop_after_set
         if len(applied) == stop_after_sets:
             raise _Stopped(name)
 
+    records, listing = _landing_area(data_dir)
     try:
-        stream_change_sets(spark, data_dir, warehouse, TABLE, layout, checkpoint, "change_record.parquet", stop)
+        stream_change_sets(spark, records, warehouse, TABLE, layout, checkpoint, listing, stop)
     except (StreamingQueryException, _Stopped):
         pass
-    stream_change_sets(spark, data_dir, warehouse, TABLE, layout, checkpoint, "change_record.parquet")
+    stream_change_sets(spark, records, warehouse, TABLE, layout, checkpoint, listing)
     return warehouse.read(TABLE)

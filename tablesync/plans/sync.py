@@ -68,7 +68,7 @@ def first_bad_record(rep: Replication, table_name: str, schema: StructType, sets
     return bad[0].landing_dir, int(bad[0].record_no), bad[0].bad_column
 
 
-def _seed(warehouse: Warehouse, rep: Replication, table_name: str) -> None:
+def register_copy(warehouse: Warehouse, rep: Replication, table_name: str) -> None:
     """Register the snapshot of a warehouse copy as the table's first version, without copying it."""
     if warehouse.exists(table_name):
         return
@@ -87,7 +87,9 @@ def sync_one_table(
 ) -> TableRun:
     """Apply the not-yet-handled change sets of one table and write it once."""
     run = TableRun(table_name)
-    handled = warehouse.meta(table_name).get("handled", {}) if warehouse.exists(table_name) else {}
+    # A table that cannot be synced has no log of its own; its sets are recorded beside the tables.
+    aside = f"_unsynced/{table_name}"
+    handled = {**warehouse.meta(aside).get("handled", {}), **warehouse.meta(table_name).get("handled", {})}
     pending = [s for s in sets if s not in handled]
     if not pending:
         return run
@@ -95,10 +97,14 @@ def sync_one_table(
         rep.layout(table_name)
         if not rep.has_warehouse_copy(table_name):
             raise SyncError(f"{table_name}: no warehouse copy")
-        _seed(warehouse, rep, table_name)
+        register_copy(warehouse, rep, table_name)
     except SyncError as exc:
         run.error = str(exc)
-        run.report = [_row(s, table_name, "failed" if i == 0 else "skipped") for i, s in enumerate(pending)]
+        # Only the first set of a table fails, the later ones are skipped for it.
+        run.report = [_row(s, table_name, "failed" if i == 0 and not handled else "skipped") for i, s in enumerate(pending)]
+        warehouse.adopt(aside, None, StructType([]), meta={"handled": {**handled, **{r["landing_dir"]: r for r in run.report}}})
+        if count_rows and rep.has_warehouse_copy(table_name):
+            run.rows_before = run.rows_after = rep.warehouse_copy(table_name).count()
         return run
     if any(v["status"] != "applied" for v in handled.values()):
         run.report = [_row(s, table_name, "skipped") for s in pending]
@@ -233,7 +239,7 @@ def resume_sync_after_failure_job(spark: SparkSession, data_dir: str, stop_after
         sync_landing_dir(spark, data_dir, warehouse, after_table=stop)
     except _Interrupted:
         pass
-    first = [dict(r) for name in done for r in warehouse.meta(name).get("handled", {}).values()] if done else []
+    first = [dict(r) for name in done for log in (name, f"_unsynced/{name}") for r in warehouse.meta(log).get("handled", {}).values()]
     second = sync_landing_dir(spark, data_dir, warehouse)
     return _report_rows(spark, first + [r for run in second for r in run.report])
 

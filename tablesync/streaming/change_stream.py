@@ -1,13 +1,13 @@
-"""Apply change sets to a warehouse table as they land, each exactly once and in order.
+"""Apply change sets to a warehouse table as they land, each exactly once.
 
 The landing area is read as a file stream of change records
-(``landing_dir, file_name, record_no, raw``).  Each source file must hold
-whole change sets, so a set is never split across micro-batches.  Every
-micro-batch is handled by ``foreachBatch``: its sets are applied in name order,
-and the table is written after each set with the set's name stored in the
-same log entry.  A batch replayed after a restart finds its sets already
-stored with the table and skips them, so NULL-key and repeated update rows are
-never inserted twice; the stream's checkpoint records which files were read.
+(``landing_dir, file_name, record_no, raw``).  A micro-batch is only the signal
+that something arrived: every complete change set that the table does not hold
+yet is then read whole and applied, in name order.  So a set may be spread over
+several source files and batches, and one that lands late is applied when it
+arrives.  The table is written after each set, and the names of all sets it
+holds are stored in the same log entry, so a batch replayed after a restart
+applies nothing twice.
 """
 
 from __future__ import annotations
@@ -19,69 +19,75 @@ from pyspark.sql import functions as F
 
 from tablesync.operators import merge
 from tablesync.operators.dictionary import TableLayout
+from tablesync.sources import fs
 from tablesync.sources.change_files import bind_fields, parse_change_records
 from tablesync.sources.warehouse import Warehouse
 
 CHANGE_RECORD_SCHEMA = "landing_dir string, file_name string, record_no bigint, raw binary"
-LAST_SET = "last_applied_set"
+APPLIED_SETS = "applied_sets"
 
 
-def apply_batch(
-    batch: DataFrame,
+def complete_sets(records: DataFrame, listing: DataFrame | None) -> list[str]:
+    """Names of the change sets whose listed, non-empty change files all have records (one small row per file)."""
+    arrived = {tuple(r) for r in records.select("landing_dir", "file_name").distinct().collect()}
+    missing: set[str] = set()
+    if listing is not None:
+        named = listing.where((F.col("size_bytes") > 0) & F.col("file_name").rlike("_(Update|Delete)[.]csv$"))
+        missing = {r.landing_dir for r in named.select("landing_dir", "file_name").collect() if tuple(r) not in arrived}
+    return sorted({landing_dir for landing_dir, _ in arrived} - missing)
+
+
+def apply_pending(
+    records: DataFrame,
     warehouse: Warehouse,
     table_name: str,
     layout: TableLayout,
+    listing: DataFrame | None = None,
     on_set_applied: Callable[[str], None] | None = None,
 ) -> list[str]:
-    """Apply the change sets of one micro-batch that are newer than the table's last applied set."""
-    batch = batch.persist()
-    try:
-        last = warehouse.meta(table_name).get(LAST_SET)
-        names = [r.landing_dir for r in batch.select("landing_dir").distinct().orderBy("landing_dir").collect()]
-        applied = []
-        parsed = parse_change_records(batch)
-        for name in names:
-            if last is not None and name <= last:
-                continue
-            target = warehouse.read(table_name)
-            schema = target.schema
-            in_set = parsed.where(F.col("landing_dir") == name)
-            updates = bind_fields(in_set.where(F.col("file_name") == f"{table_name}_Update.csv"), layout, schema)
-            deletes = bind_fields(in_set.where(F.col("file_name") == f"{table_name}_Delete.csv"), layout, schema, keys_only=True)
-            result = merge.apply_changes(target, updates, deletes, layout.keys, layout.non_keys)
-            warehouse.write(table_name, result, meta={LAST_SET: name})
-            applied.append(name)
-            last = name
-            if on_set_applied is not None:
-                on_set_applied(name)
-        return applied
-    finally:
-        batch.unpersist()
+    """Apply the complete change sets that the table does not hold yet; returns their names."""
+    held = list(warehouse.meta(table_name).get(APPLIED_SETS, []))
+    pending = [name for name in complete_sets(records, listing) if name not in held]
+    parsed = parse_change_records(records)
+    for name in pending:
+        target = warehouse.read(table_name)
+        schema = target.schema
+        in_set = parsed.where(F.col("landing_dir") == name)
+        updates = bind_fields(in_set.where(F.col("file_name") == f"{table_name}_Update.csv"), layout, schema)
+        deletes = bind_fields(in_set.where(F.col("file_name") == f"{table_name}_Delete.csv"), layout, schema, keys_only=True)
+        held.append(name)
+        result = merge.apply_changes(target, updates, deletes, layout.keys, layout.non_keys)
+        warehouse.write(table_name, result, meta={APPLIED_SETS: held})
+        if on_set_applied is not None:
+            on_set_applied(name)
+    return pending
 
 
 def stream_change_sets(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     warehouse: Warehouse,
     table_name: str,
     layout: TableLayout,
     checkpoint: str,
-    file_pattern: str | None = None,
+    listing: str | None = None,
     on_set_applied: Callable[[str], None] | None = None,
 ) -> None:
-    """Run the stream over everything landed so far (``availableNow``) and stop."""
-    reader = spark.readStream.schema(CHANGE_RECORD_SCHEMA).option("maxFilesPerTrigger", 1)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    records = reader.parquet(source_dir)
+    """Run the stream over everything landed so far (``availableNow``) and stop.
+
+    ``source`` is a Parquet file or a folder of them, ``listing`` the table of
+    landed files, if there is one.
+    """
+    reader = spark.readStream.schema(CHANGE_RECORD_SCHEMA)
+    if fs.is_folder(spark, source):
+        stream = reader.parquet(source)
+    else:  # a file stream watches a folder
+        folder, _, name = source.rpartition("/")
+        stream = reader.option("pathGlobFilter", name).parquet(folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch, warehouse, table_name, layout, on_set_applied)
+        landed = None if listing is None else spark.read.parquet(listing)
+        apply_pending(spark.read.schema(CHANGE_RECORD_SCHEMA).parquet(source), warehouse, table_name, layout, landed, on_set_applied)
 
-    query = (
-        records.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
