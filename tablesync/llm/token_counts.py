@@ -34,6 +34,8 @@ class TokenCounter:
     def __init__(self, name: str, content: bytes, chunk: int = CHUNK, overlap: int = OVERLAP):
         self.chunk, self.overlap = chunk, overlap
         self.words: dict[str, int] = {}
+        # Set for libraries that put a blank before every text: a cut then replaces a blank.
+        self.adds_blank = 0
         if name.endswith(".json"):
             from tokenizers import Tokenizer
 
@@ -48,9 +50,10 @@ class TokenCounter:
             from sentencepiece import SentencePieceProcessor
 
             model = SentencePieceProcessor(model_proto=content)
-            self.encode = lambda text: [p.begin for p in model.encode(text, out_type="immutable_proto").pieces]
+            self.encode = lambda text: [p.begin for p in model.encode(text, return_type="proto").pieces]
             self.count_all = lambda texts: [len(x) for x in model.encode(texts, num_threads=1)]
             self.words_apart = False
+            self.adds_blank = int(self.count_all(["a b"]) == [sum(self.count_all(["a", "b"]))])
         else:
             raise ValueError(f"{name}: expected a .json or .model file")
 
@@ -62,12 +65,16 @@ class TokenCounter:
             left = {begin + s for s in self.encode(text[begin:at])}
             common = sorted(left.intersection(middle + s for s in self.encode(text[middle:end])), reverse=True)
             for place in common:
-                if middle < place < at and text[place - 1].isspace() != text[place].isspace():
+                if middle < place < at - 1 and self._at_word_edge(text, place):
                     return place
             if middle == 0:
                 return 0
             overlap *= 2
 
+    def _at_word_edge(self, text: str, place: int) -> bool:
+        before, here, after = map(str.isspace, text[place - 1 : place + 2])
+        return (not before and text[place] == " " and not after) if self.adds_blank else before != here
+
     def parts(self, text: str) -> Iterator[str]:
         """The text in pieces whose token numbers add up to its own."""
         begin, size = 0, self.chunk
@@ -75,7 +82,7 @@ class TokenCounter:
             place = self.splice(text[begin : begin + size + self.chunk], size)
             if place:
                 yield text[begin : begin + place]
-                begin, size = begin + place, self.chunk
+                begin, size = begin + place + self.adds_blank, self.chunk
             else:
                 size *= 2
         yield text[begin:]
