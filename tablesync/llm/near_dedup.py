@@ -36,6 +36,8 @@ LEAST_DEPTH = 2
 NEIGHBOURS = 2
 # The orders whose pairs are confirmed first.
 EARLY_ORDERS = 2
+# Texts hashed at a time.
+ROWS = 500
 
 _FUNCTIONS = np.random.default_rng(7).integers(1, 2**63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # Shingles hashed by all functions at a time, small enough for a processor's cache.
@@ -47,14 +49,15 @@ _NEXT = "a long, b long, tree int, prefix binary"
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a text of fewer words is a single shingle."""
-    words = hash_words(texts, fold_case=True)
-    for begin, end in zip(words.ptr[:-1], words.ptr[1:]):
-        own = words.hashes[begin:end]
-        if 0 < len(own) < SHINGLE:
-            yield mix(run_hashes(own, len(own)) + np.uint64(len(own)))
-        else:
-            shingles = np.sort(run_hashes(own, SHINGLE))
-            yield shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])] if len(shingles) else shingles
+    for start in range(0, len(texts), ROWS):
+        words = hash_words(texts.slice(start, ROWS), fold_case=True)
+        for begin, end in zip(words.ptr[:-1], words.ptr[1:]):
+            own = words.hashes[begin:end]
+            if 0 < len(own) < SHINGLE:
+                yield mix(run_hashes(own, len(own)) + np.uint64(len(own)))
+            else:
+                shingles = np.sort(run_hashes(own, SHINGLE))
+                yield shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])] if len(shingles) else shingles
 
 
 def _signatures(sets: list[np.ndarray]) -> list[bytes]:

@@ -33,7 +33,7 @@ WINDOW = 2 * BLOCK - 1
 # The end of a span that takes in a whole text.
 ALL_WORDS = (1 << 31) - 1
 # Words whose hashes a task holds before it passes them on.
-TASK_WORDS = 3_000_000
+TASK_WORDS = 1_500_000
 # Bytes of text whose probes form one share of the hash range.
 SHARE_BYTES = 16 * 1024 * 1024
 
