@@ -195,41 +195,106 @@ class ChangeSet:
     deletes: DataFrame
 
 
+_LOG = "array<struct<set:string,action:string>>"
+
+
+def _logged(name: Column, action: str) -> Column:
+    return F.struct(name.alias("set"), F.lit(action).alias("action"))
+
+
+def _follow(values: Column, log: Column, events: Column, non_keys: list[str], null_safe: bool) -> Column:
+    """What becomes of one row under its key's events: its last ``values``, whether it is ``alive``, and its ``log``."""
+
+    def step(row: Column, event: Column) -> Column:
+        matched = event["winner"].isNotNull()
+        differs = [_differs(row["values"][c], event["winner"][c], null_safe) for c in non_keys]
+        change = matched & reduce(lambda a, b: a | b, differs, F.lit(False))
+        actions = F.array(
+            F.when(change, _logged(event["set"], "updated")).when(matched, _logged(event["set"], "unchanged")),
+            F.when(event["deletes"], _logged(event["set"], "deleted")),
+        )
+        after = F.struct(
+            F.when(change, event["winner"]).otherwise(row["values"]).alias("values"),
+            (~event["deletes"]).alias("alive"),
+            F.concat(row["log"], F.filter(actions, lambda a: a.isNotNull())).alias("log"),
+        )
+        return F.when(row["alive"], after).otherwise(row)
+
+    return F.aggregate(events, F.struct(values.alias("values"), F.lit(True).alias("alive"), log.cast(_LOG).alias("log")), step)
+
+
+def _key_events(updates: DataFrame, deletes: DataFrame, keys: list[str], values: Column, set_name: str) -> DataFrame:
+    """Per key named by any set: ``_events``, what each set does to it, in order of the sets' names.
+
+    Rows are reduced to one winner per key and set before they are grouped, so
+    a key has at most as many events as there are sets.
+    """
+    nn = key_not_null(keys)
+    named = F.col(set_name).alias("_set")
+    changes = updates.where(nn).select(*keys, named, values.alias("_winner"), F.lit(False).alias("_deletes"))
+    removals = deletes.where(nn).select(*keys, named, F.lit(True).alias("_deletes"))
+    per_set = (
+        changes.unionByName(removals, allowMissingColumns=True)
+        .groupBy(*keys, "_set")
+        .agg(F.max("_winner").alias("_winner"), F.max("_deletes").alias("_deletes"))
+    )
+    event = F.struct(F.col("_set").alias("set"), F.col("_winner").alias("winner"), F.col("_deletes").alias("deletes"))
+    return per_set.groupBy(*keys).agg(F.sort_array(F.collect_list(event)).alias("_events"))
+
+
 def fold_change_sets(
     target: DataFrame,
-    change_sets: list[ChangeSet],
+    updates: DataFrame,
+    deletes: DataFrame,
     keys: list[str],
     non_keys: list[str],
+    materialize: Callable[[DataFrame], DataFrame],
+    set_name: str = "landing_dir",
     null_safe: bool = False,
-    materialize: Callable[[DataFrame], DataFrame] | None = None,
-    with_counts: bool = False,
-) -> tuple[DataFrame, list[dict[str, int]]]:
-    """Apply change sets in the given order; each set sees the previous result.
-
-    Only target rows whose key some set names can change, so the target is
-    split once into those rows (the working set) and the rest.  Each set is then
-    applied to the working set alone, which is as small as the change volume,
-    and the rest is passed through untouched.  ``materialize`` (for example a
-    reliable checkpoint) cuts the lineage after each set.  With
-    ``with_counts`` the per-set counts of :func:`change_report` are returned.
+) -> tuple[DataFrame, DataFrame]:
+    """Apply all change sets in the order of their names; each set sees the previous result.
+
+    ``updates`` and ``deletes`` hold the rows of all sets, with the set's name in
+    ``set_name``.  Returns the table, and ``set, action, row_count`` with the
+    counts of :func:`change_report` for each set (no row where a count is 0).
+
+    The number of Spark jobs does not depend on the number of sets.  What the
+    sets do to a key is gathered once, and each row then follows its key's
+    events by itself.  Whether a key has rows before some set, which decides
+    on inserts, follows from the last set before it that names the key: it has
+    unless that set deletes it.  Rows whose key no set names pass through
+    untouched.  ``materialize`` (for example a reliable checkpoint) keeps the
+    results that are used again; they are as large as the change volume.
     """
     columns = target.columns
+    others = [c for c in columns if c not in keys and c not in non_keys]
     nn = key_not_null(keys)
-    named = reduce(
-        DataFrame.unionByName,
-        [cs.updates.where(nn).select(*keys) for cs in change_sets] + [cs.deletes.where(nn).select(*keys) for cs in change_sets],
-    ).distinct() if change_sets else None
-    if named is None:
-        return target, []
-    work = target.where(nn).join(named, keys, "left_semi")
-    rest = target.where(~nn).unionByName(target.where(nn).join(named, keys, "left_anti").select(*columns))
-    counts: list[dict[str, int]] = []
-    for cs in change_sets:
-        annotated = annotate_changes(work, cs.updates.select(*columns), cs.deletes, keys, non_keys, null_safe)
-        if materialize is not None:
-            annotated = materialize(annotated)
-        if with_counts:
-            row = count_actions(annotated).collect()[0]
-            counts.append({a: int(row[a]) for a in REPORT_ACTIONS})
-        work = annotated.where(F.col(DELETED).isNull()).select(*columns)
-    return rest.unionByName(work), counts
+    # The first field keeps the struct valid for tables that have only key columns.
+    values = F.struct(F.lit(True).alias("_row"), *non_keys)
+    events = materialize(_key_events(updates, deletes, keys, values, set_name))
+
+    def followed(rows: DataFrame, log: Column, own_events: Column) -> DataFrame:
+        return rows.select(*keys, *others, _follow(values, log, own_events, non_keys, null_safe).alias("_end"))
+
+    present = materialize(followed(target.join(events, keys), F.array(), F.col("_events")))
+    known = present.select(*keys).distinct().withColumn("_known", F.lit(True))
+
+    name = F.col(set_name)
+    previous = F.try_element_at(F.filter("_events", lambda e: e["set"] < name), F.lit(-1))
+    missing = F.coalesce(previous["deletes"], F.col("_known").isNull())
+    # An inserted row is not updated by its own set, but may be deleted by it.
+    onwards = F.transform(
+        F.filter("_events", lambda e: e["set"] >= name),
+        lambda e: F.struct(e["set"].alias("set"), F.when(e["set"] > name, e["winner"]).alias("winner"), e["deletes"].alias("deletes")),
+    )
+    inserted = F.array(_logged(name, "inserted"))
+    added = followed(updates.where(nn).join(events, keys).join(known, keys, "left").where(missing), inserted, onwards)
+    # Rows with a NULL key part are inserted by every set and never matched again.
+    no_events = F.array().cast(events.schema["_events"].dataType)
+    unkeyed = followed(updates.where(~nn), inserted, no_events)
+    changed = present.unionByName(materialize(added.unionByName(unkeyed)))
+
+    kept = changed.where("_end.alive").select(*[F.col(f"_end.values.{c}") if c in non_keys else F.col(c) for c in columns])
+    untouched = target.join(events.select(*keys), keys, "left_anti").select(*columns)
+    counts = changed.select(F.explode("_end.log").alias("entry")).groupBy("entry.set", "entry.action").agg(F.count(F.lit(1)).alias("row_count"))
+    return untouched.unionByName(kept), counts

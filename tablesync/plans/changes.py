@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablesync.operators import merge
 from tablesync.plans.context import Replication
-from tablesync.session import checkpoint_root
+from tablesync.session import checkpoint_root, settle
 from tablesync.sources.change_files import decode_change_records, parse_change_records
 
 TABLE = "ENROLLMENT"
@@ -110,23 +110,13 @@ def parse_change_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_change_records(Replication(spark, data_dir).records())
 
 
-def _materializer(spark: SparkSession):
-    checkpoint_root(spark)
-
-    def materialize(df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True)
-
-    return materialize
-
-
 def apply_change_sets_in_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse copy after every change set, applied in landing-directory name order."""
     rep = Replication(spark, data_dir)
     target = rep.warehouse_copy(TABLE)
     layout = rep.layout(TABLE)
-    materialize = _materializer(spark)
     sets = rep.change_sets(TABLE, target.schema, rep.change_set_names)
-    result, _ = merge.fold_change_sets(target, sets, layout.keys, layout.non_keys, materialize=materialize)
+    result, _ = merge.fold_change_sets(target, *sets, layout.keys, layout.non_keys, settle)
     return result
 
 

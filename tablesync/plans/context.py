@@ -137,25 +137,12 @@ class Replication:
             self.deletes(table_name, schema, landing_dir).select(*keys),
         )
 
-    def change_sets(self, table_name: str, schema: StructType, landing_dirs: list[str]) -> list[ChangeSet]:
-        """Several change sets of a table, parsed and typed once and checkpointed.
+    def change_sets(self, table_name: str, schema: StructType, landing_dirs: list[str]) -> tuple[DataFrame, DataFrame]:
+        """Typed update rows and delete keys of several change sets, each with its ``landing_dir``.
 
-        The typed change rows are as large as the change volume, not the
-        table; materializing them once saves re-reading and re-parsing the
-        records for every set applied.
+        They are parsed once and checkpointed, as they are as large as the
+        change volume, not the table.
         """
-        if not landing_dirs:
-            return []
-        columns = [f.name for f in schema.fields]
-        keys = self.layout(table_name).keys
         wanted = F.col("landing_dir").isin(landing_dirs)
-        updates = self.updates(table_name, schema).where(wanted).drop("record_no").checkpoint(eager=True)
-        deletes = self.deletes(table_name, schema).where(wanted).drop("record_no").checkpoint(eager=True)
-        return [
-            ChangeSet(
-                name,
-                updates.where(F.col("landing_dir") == name).select(*columns),
-                deletes.where(F.col("landing_dir") == name).select(*keys),
-            )
-            for name in landing_dirs
-        ]
+        updates, deletes = self.updates(table_name, schema), self.deletes(table_name, schema)
+        return tuple(rows.where(wanted).drop("record_no").checkpoint(eager=True) for rows in (updates, deletes))

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from tablesync.operators import merge
 from tablesync.plans.context import Replication, SyncError
 from tablesync.plans.audits import discover_change_sets
-from tablesync.session import checkpoint_root, new_work_dir
+from tablesync.session import checkpoint_root, new_work_dir, settle
 from tablesync.sources.change_files import cast_failures, table_records
 from tablesync.sources.warehouse import Warehouse, stamp_comment
 
@@ -47,10 +47,6 @@ class TableRun:
     error: str | None = None
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
 def first_bad_record(rep: Replication, table_name: str, schema: StructType, sets: list[str]) -> tuple[str, int, str] | None:
     """The first change set (by name) holding a record that does not cast: ``(set, record_no, column)``."""
     layout = rep.layout(table_name)
@@ -115,13 +111,16 @@ def sync_one_table(
     schema = target.schema
     bad = first_bad_record(rep, table_name, schema, pending)
     applicable = [s for s in pending if bad is None or s < bad[0]]
-    change_sets = rep.change_sets(table_name, schema, applicable)
     if count_rows:
         run.rows_before = target.count()
-    result, counts = merge.fold_change_sets(
-        target, change_sets, layout.keys, layout.non_keys, materialize=_materialize, with_counts=True
-    )
-    report = [_row(s, table_name, "applied", **c) for s, c in zip(applicable, counts)]
+    result, report = None, []
+    if applicable:
+        change_sets = rep.change_sets(table_name, schema, applicable)
+        result, changes = merge.fold_change_sets(target, *change_sets, layout.keys, layout.non_keys, settle)
+        counts = {s: dict.fromkeys(merge.REPORT_ACTIONS, 0) for s in applicable}
+        for r in changes.collect():
+            counts[r.set][r.action] = r.row_count
+        report = [_row(s, table_name, "applied", **counts[s]) for s in applicable]
     if bad is not None:
         run.error = f"{table_name}: change set {bad[0]} record {bad[1]}: column {bad[2]} does not cast"
         report_error = {"error": run.error}
@@ -131,7 +130,7 @@ def sync_one_table(
             for i, s in enumerate(rest)
         ]
     run.report = report
-    _commit(warehouse, table_name, result if applicable else None, handled, report, stamp)
+    _commit(warehouse, table_name, result, handled, report, stamp)
     if count_rows:
         run.rows_after = warehouse.read(table_name).count()
     return run

@@ -1,12 +1,15 @@
 """Merge rules: hand-built edge cases, and the jobs against a brute-force model."""
 
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.operators import merge
 from tablesync.plans import changes, streams, sync
+from tablesync.session import settle
 from tests import brute_force
 from tests.compare import assert_same_rows
 
@@ -107,3 +110,21 @@ def test_parsing_matches_model(spark, small_dir):
     parsed = {(r.landing_dir, r.file_name, r.record_no): r.fields for r in parse_change_records(records).collect()}
     for r in records.where(F.col("file_name").endswith(".csv")).collect():
         assert parsed[(r.landing_dir, r.file_name, r.record_no)] == brute_force.split(brute_force.decode(bytes(r.raw)))
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_fold_equals_one_set_after_the_other(spark, frames, null_safe):
+    target, updates, deletes = frames
+    # The second set brings back a deleted key, repeats rows and deletes what it inserts.
+    again = spark.createDataFrame([(6, "y", 1), (6, "y", 1), (9, "r", 1), (11, "n", 1), (2, None, 5), (None, "y", 10)], SCHEMA)
+    gone = spark.createDataFrame([(11,), (1,)], "k int")
+    sets = {"s1": (updates, deletes), "s2": (again, gone), "s3": (updates, gone)}
+    state, expected = target, {}
+    for name, (rows, keys) in sets.items():
+        report = merge.change_report(state, rows, keys, ["k"], ["a", "b"], null_safe).collect()
+        expected |= {(name, r.action): r.row_count for r in report if r.row_count}
+        state = settle(merge.apply_changes(state, rows, keys, ["k"], ["a", "b"], null_safe))
+    named = [reduce(DataFrame.union, [s[i].withColumn("landing_dir", F.lit(n)) for n, s in sets.items()]) for i in (0, 1)]
+    result, counts = merge.fold_change_sets(target, *named, ["k"], ["a", "b"], settle, null_safe=null_safe)
+    assert_same_rows(result.collect(), state.collect())
+    assert {(r.set, r.action): r.row_count for r in counts.collect()} == expected
