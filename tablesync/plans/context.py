@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from tablesync.operators.dictionary import TableLayout, collect_layouts, dictionary_schema
 from tablesync.operators.merge import ChangeSet
-from tablesync.session import apply_settings, checkpoint_root
-from tablesync.sources.change_files import bind_fields, table_records
+from tablesync.session import apply_settings, checkpoint_root, settle
+from tablesync.sources.change_files import bind_fields, list_change_files, read_change_files, table_records
 from tablesync.sources.tables import read_table
 
 # The owner whose dictionary the landed change files follow.
@@ -32,15 +32,19 @@ class Replication:
     Source and warehouse copies of table ``T`` are the snapshots ``t_src`` and
     ``t_tgt`` (lower case).  A warehouse table listed in the catalog as an empty
     base table but without a snapshot is an empty copy typed from the dictionary.
+
+    Change records come from the ``change_record`` and ``landed_file`` snapshots,
+    or from the change files in the folder ``landing_area``, if it is given.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, owner: str = DEFAULT_OWNER):
+    def __init__(self, spark: SparkSession, data_dir: str, owner: str = DEFAULT_OWNER, landing_area: str | None = None):
         # Plans that decode change records need the settings on any session.
         apply_settings(spark)
         checkpoint_root(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.owner = owner
+        self.landing_area = landing_area
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -111,8 +115,15 @@ class Replication:
             raise SyncError("the landing area holds no change sets")
         return self.change_set_names[0]
 
+    @cached_property
+    def _file_records(self) -> DataFrame:
+        return settle(read_change_files(self.spark, self.landing_area))
+
     def records(self) -> DataFrame:
-        return self.table("change_record")
+        return self.table("change_record") if self.landing_area is None else self._file_records
+
+    def landed_files(self) -> DataFrame:
+        return self.table("landed_file") if self.landing_area is None else list_change_files(self.spark, self.landing_area)
 
     def updates(self, table_name: str, schema: StructType, landing_dir: str | None = None, strict: bool = True) -> DataFrame:
         """Typed update rows of a table, one change set or (``landing_dir=None``) all, with ``landing_dir`` and ``record_no``."""

@@ -165,7 +165,7 @@ def _commit(warehouse: Warehouse, table_name: str, result: DataFrame | None, han
 def _tables_and_sets(rep: Replication) -> dict[str, list[str]]:
     """Change sets per table named by change files (one small row per table and set)."""
     found: dict[str, list[str]] = {}
-    for r in discover_change_sets(rep.table("landed_file")).orderBy("table_name", "landing_dir").collect():
+    for r in discover_change_sets(rep.landed_files()).orderBy("table_name", "landing_dir").collect():
         found.setdefault(r.table_name, []).append(r.landing_dir)
     return found
 
@@ -267,10 +267,13 @@ def sync_warehouse_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, sets_applied bigint, failed boolean")
 
 
-def sync_table(spark: SparkSession, data_dir: str, warehouse: Warehouse, table_name: str, owner: str = "SRDW", stamp: bool = True) -> TableRun:
-    """Sync one named table from every landed change set; raises :class:`SyncError` if it has no key."""
+def sync_table(spark: SparkSession, data_dir: str, warehouse: Warehouse, table_name: str, owner: str = "SRDW", stamp: bool = True, landing_area: str | None = None) -> TableRun:
+    """Sync one named table from every landed change set; raises :class:`SyncError` if it has no key.
+
+    With ``landing_area``, the change sets are read from the files in that folder.
+    """
     checkpoint_root(spark)
-    rep = Replication(spark, data_dir, owner=owner)
+    rep = Replication(spark, data_dir, owner=owner, landing_area=landing_area)
     rep.layout(table_name)
     sets = _tables_and_sets(rep).get(table_name, [])
     run = sync_one_table(rep, warehouse, table_name, sets, stamp=stamp)
@@ -291,3 +294,10 @@ def sync_table_without_housekeeping_job(spark: SparkSession, data_dir: str, tabl
     warehouse = Warehouse(spark, f"{new_work_dir(spark, 'sync-nohk')}/warehouse")
     sync_table(spark, data_dir, warehouse, table_name, owner=owner, stamp=False)
     return warehouse.read(table_name)
+
+
+def sync_change_files(spark: SparkSession, data_dir: str, landing_area: str, table_name: str = "ENROLLMENT") -> DataFrame:
+    """One table synced from the change files in ``landing_area``, stamped; the rows after the last applied set."""
+    warehouse = Warehouse(spark, f"{new_work_dir(spark, 'sync-files')}/warehouse")
+    sync_table(spark, data_dir, warehouse, table_name, landing_area=landing_area)
+    return warehouse.read(table_name)

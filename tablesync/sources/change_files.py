@@ -6,7 +6,7 @@ records are tab-separated in the ISO-2022-CN charset and follow the table's
 key-first layout (see :mod:`tablesync.operators.dictionary`).
 
 The records arrive as a DataFrame ``landing_dir, file_name, record_no, raw``
-(one row per record, bytes without the line end).  :func:`read_change_file`
+(one row per record, bytes without the line end).  :func:`read_change_files`
 builds that frame from files on disk.
 """
 
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesync.functions.casts import cast_fails, lenient_cast, strict_cast
-from tablesync.functions.fields import CHANGE_FILE_CHARSET, change_file_fields, decode_records, field_at
+from tablesync.functions.fields import change_file_fields, decode_records, field_at
 from tablesync.operators.dictionary import TableLayout
+from tablesync.sources.record_lines import join_lines, read_lines
 
 UPDATE_SUFFIX = "_Update.csv"
 DELETE_SUFFIX = "_Delete.csv"
@@ -104,33 +105,32 @@ def cast_failures(parsed: DataFrame, layout: TableLayout, schema: StructType, ke
     return parsed.withColumn("bad_column", first_bad)
 
 
-def read_change_file(spark: SparkSession, path: str, charset: str = CHANGE_FILE_CHARSET) -> DataFrame:
-    """Records of change files on disk as ``landing_dir, file_name, record_no, text``.
+def _without_shifts(line: Column) -> Column:
+    """A line of the feed's charset with every run of shifted characters, whose bytes may look like quotes, as one ``x``."""
+    return F.regexp_replace(F.regexp_replace(line, r"\x1b\$[)*+][A-Z]", ""), r"\x0e[^\x0f]*+\x0f?", "x")
 
-    ``path`` is a landing area: change-set directories holding change files.
-    Each file is read whole (``binaryFile``), decoded, and split into
-    records at line ends outside quotes; ``record_no`` is the 1-based position
-    in its file.  Files are independent tasks, so the work spreads over the
-    cluster file by file.
+
+def list_change_files(spark: SparkSession, path: str) -> DataFrame:
+    """``landing_dir, file_name, size_bytes`` of the change files in a landing area, without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length")
+    parts = F.split("path", "/")
+    listed = files.select(F.element_at(parts, -2).alias("landing_dir"), F.element_at(parts, -1).alias("file_name"), F.col("length").alias("size_bytes"))
+    return listed.where(file_kind(F.col("file_name")).isNotNull())
+
+
+def read_change_files(spark: SparkSession, path: str) -> DataFrame:
+    """Records of change files on disk as ``landing_dir, file_name, record_no, raw``.
+
+    ``path`` is a landing area: change-set directories holding change files.  A
+    record ends at a line end outside quotes; an empty line is a record too.
+    The charset uses seven bits, so lines can be split before they are decoded,
+    and large files are read in parallel.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path", "content")
-        .where(F.col("path").endswith(UPDATE_SUFFIX) | F.col("path").endswith(DELETE_SUFFIX))
-    )
-    text = F.decode(F.col("content"), charset)
-    record = '(?:[^"\\n]++|"[^"]*+(?:""[^"]*+)*+")*+'
-    lines = F.regexp_extract_all(F.concat(text, F.when(text.endswith("\n"), F.lit("")).otherwise(F.lit("\n"))), F.lit(f"({record})\\n"), 1)
-    exploded = files.select(
-        F.element_at(F.split("path", "/"), -2).alias("landing_dir"),
-        F.element_at(F.split("path", "/"), -1).alias("file_name"),
-        F.posexplode(lines).alias("_pos", "_text"),
-    )
-    return exploded.select(
-        "landing_dir",
-        "file_name",
-        (F.col("_pos") + 1).cast("bigint").alias("record_no"),
-        F.col("_text").alias("text"),
+    lines = read_lines(spark, path, f"*{{{UPDATE_SUFFIX},{DELETE_SUFFIX}}}")
+    parts = F.split("file", "/")
+    return join_lines(lines, "\t", _without_shifts).select(
+        F.element_at(parts, -2).alias("landing_dir"),
+        F.element_at(parts, -1).alias("file_name"),
+        "record_no",
+        F.col("record").cast("binary").alias("raw"),
     )

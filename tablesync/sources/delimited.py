@@ -1,9 +1,7 @@
 """Delimited text at the edges: exports, bulk-load extracts and the change-file stage.
 
-Records may hold line ends inside quoted fields, so files are never split
-into records by line.  Each written file is read whole and split at line ends
-outside quotes by one regular expression; writers cap records per file so
-that every file stays small enough for one task.
+Records may hold line ends inside quoted fields; files of any size are split
+at the line ends outside quotes (see :mod:`tablesync.sources.record_lines`).
 """
 
 from __future__ import annotations
@@ -17,24 +15,15 @@ from pyspark.sql.types import StructType
 from tablesync.functions.casts import cast_fails, lenient_cast
 from tablesync.functions.export import export_line
 from tablesync.functions.fields import change_file_fields, field_at, load_file_fields
+from tablesync.sources.record_lines import join_lines, read_lines
 
-# Records per written file: bounds the text one task holds when reading back.
+# Records per written file, so that compressed files, which are read by one task each, stay small.
 MAX_RECORDS_PER_FILE = 200_000
 
 
-def _records_of(text: Column, sep: str) -> Column:
-    """Records of a whole file's text: split at ``\\n`` outside double quotes."""
-    field = f'(?:[^"\\n]++|"[^"]*+(?:""[^"]*+)*+")*+'
-    closed = F.when(text.endswith("\n"), text).otherwise(F.concat(text, F.lit("\n")))
-    return F.when(F.length(text) > 0, F.regexp_extract_all(closed, F.lit(f"({field})\\n"), 1)).otherwise(F.array().cast("array<string>"))
-
-
 def read_records(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """``file, record_no, record``: every record of every text file under ``path``."""
-    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
-    return files.select("file", F.posexplode(_records_of(F.col("value"), sep)).alias("_pos", "record")).select(
-        "file", (F.col("_pos") + 1).cast("bigint").alias("record_no"), "record"
-    )
+    return join_lines(read_lines(spark, path), sep)
 
 
 # --- export dialect -------------------------------------------------------
