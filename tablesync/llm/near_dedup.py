@@ -4,17 +4,20 @@ A text is the set of its distinct five-word shingles.  Its signature holds one
 minimum per hash function, so two signatures agree in each place with the
 probability that the sets' similarity gives.  The forest is a number of sorted
 orders of all signatures, each reading the signature from another place on.
-In every order a document is compared with the documents next to it, which are
+In every order a document is compared with the documents around it, which are
 those that share the longest prefix with it: the depth of comparison adapts by
 itself, deep where many documents are alike and shallow where few are.
 
-Documents with equal sets are reduced to one before the search, and every link
-found is confirmed on the full sets.
+Documents with equal sets are reduced to one before the search.  Next neighbours
+in a few orders connect most groups.  All orders are then searched further
+around each document, for partners outside its group only, so that a crowd of
+texts with a common passage does not hide a closer one, and a large group of
+copies adds no pairs.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +32,17 @@ SHINGLE = 5
 MIN_PERCENT = 75
 SIGNATURE = 64
 ORDERS = 16
-# Signature places kept as an order's sort key, and those that neighbours must share.
-PREFIX = 12
+# Signature places kept as an order's sort key, those that a pair must share from the start, and in all.
+PREFIX = 24
 LEAST_DEPTH = 2
-# How many of the following documents in an order each one is compared with.
-NEIGHBOURS = 2
-# The orders whose pairs are confirmed first.
+LEAST_COMMON = 13
+# Places of the whole signature that a pair must share before its texts are compared.  Of
+# pairs with just the similarity asked for, about one in 10,000 shares fewer.
+LEAST_AGREEING = 34
+# The orders searched first and how far, and how far all orders are searched then.
 EARLY_ORDERS = 2
+EARLY_REACH = 2
+REACH = 100
 # Texts hashed at a time.
 ROWS = 500
 
@@ -44,7 +51,7 @@ _FUNCTIONS = np.random.default_rng(7).integers(1, 2**63, SIGNATURE, dtype=np.uin
 _GROUP = 1 << 16
 
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
-_NEXT = "a long, b long, tree int, prefix binary"
+_NEXT = "a long, b long, tree int, prefix binary, root long"
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -61,11 +68,11 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _signatures(sets: list[np.ndarray]) -> list[bytes]:
-    """The minima of each non-empty set under all hash functions, most significant byte first."""
+    """16 bits of the minimum of each non-empty set under every hash function."""
     values = np.concatenate(sets)
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
-    minima = np.stack([np.minimum.reduceat(values * f, starts) >> np.uint64(32) for f in _FUNCTIONS], axis=1)
-    return [row.tobytes() for row in minima.astype(">u4")]
+    minima = np.stack([np.minimum.reduceat(values * f, starts) >> np.uint64(16) for f in _FUNCTIONS], axis=1)
+    return [row.tobytes() for row in minima.astype(np.uint16)]
 
 
 def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,52 +98,74 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*columns, pa.array(signatures, pa.binary())], names=["doc_id", "n_shingles", "set_a", "set_b", "signature"])
 
 
-def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of documents close to each other in sorted rows of (tree, prefix, doc_id).
+def _places(signatures: pa.Array, n: int) -> np.ndarray:
+    """Signatures, or parts of ``n`` places, as rows of a matrix."""
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint16).reshape(-1, n)
+
+
+def _neighbours(reach: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds likely pairs up to ``reach`` rows apart, of different groups, in sorted rows of (tree, prefix, doc_id, root).
 
     The first and last rows come back as well, without a partner, because
     their neighbours may be in another partition.
     """
 
-    def output(a, b, tree, prefix) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(tree, pa.int32()), pa.array(prefix, pa.binary())], names=["a", "b", "tree", "prefix"])
+    def edge(rows: pa.Table) -> list[pa.RecordBatch]:
+        columns = [rows["doc_id"], pa.nulls(len(rows), pa.int64()), rows["tree"], rows["prefix"], rows["root"]]
+        return pa.table(columns, names=["a", "b", "tree", "prefix", "root"]).to_batches()
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tail: pa.Table | None = None
+        head = 0
+        for batch in batches:
+            fresh = pa.Table.from_batches([batch])
+            if head < reach:
+                yield from edge(fresh.slice(0, reach - head))
+                head += len(fresh)
+            old = len(tail) if tail is not None else 0
+            rows = pa.concat_tables([tail, fresh]).combine_chunks() if old else fresh
+            places = _places(rows["prefix"], PREFIX)
+            trees, docs, roots = (rows[c].to_numpy() for c in ("tree", "doc_id", "root"))
+            # Rows that share the least depth are side by side and have one number.
+            starts = (trees[1:] != trees[:-1]) | (places[1:, :LEAST_DEPTH] != places[:-1, :LEAST_DEPTH]).any(axis=1)
+            region = np.concatenate([[0], np.cumsum(starts)])
+            for step in range(1, min(reach, len(rows) - 1) + 1):
+                later = np.arange(max(step, old), len(rows))
+                later = later[region[later] == region[later - step]]
+                if not len(later):
+                    break
+                later = later[roots[later] != roots[later - step]]
+                later = later[(places[later] == places[later - step]).sum(axis=1) >= LEAST_COMMON]
+                if len(later):
+                    x, y = docs[later], docs[later - step]
+                    none = [pa.nulls(len(later), t) for t in (pa.int32(), pa.binary(), pa.int64())]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), *none], names=["a", "b", "tree", "prefix", "root"])
+            tail = rows.slice(max(0, len(rows) - reach))
+        if tail is not None:
+            yield from edge(tail)
+
+    return run
+
+
+def _candidates(sketches: DataFrame, orders: int, reach: int) -> DataFrame:
+    """Pairs of documents (a, b) with different ``root`` that are close in one of the first ``orders`` orders."""
+    step = 2 * SIGNATURE // ORDERS
+    trees = sketches.select("doc_id", "root", "signature", F.explode(F.sequence(F.lit(0), F.lit(orders - 1))).alias("tree"))
+    keyed = trees.select("tree", F.substring(F.concat("signature", "signature"), F.col("tree") * step + 1, F.lit(2 * PREFIX)).alias("prefix"), "doc_id", "root")
+    order = ["tree", "prefix", "doc_id"]
+    search = _neighbours(reach)
+    found = settle(keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(search, _NEXT))
+    # The outermost rows of all partitions form one more sorted run for each order.
+    edges = found.where("b IS NULL").select("tree", "prefix", F.col("a").alias("doc_id"), "root").distinct()
+    across = edges.repartition("tree").sortWithinPartitions(*order).mapInArrow(search, _NEXT)
+    return found.union(across).where("b IS NOT NULL").select("a", "b").distinct()
 
-    def edge(rows: list[tuple]) -> pa.RecordBatch:
-        return output([r[2] for r in rows], [None] * len(rows), [r[0] for r in rows], [r[1] for r in rows])
 
-    tail: list[tuple] = []
-    head = 0
+def _agreeing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose whole signatures agree in enough places."""
     for batch in batches:
-        rows = tail + list(zip(batch.column("tree").to_pylist(), batch.column("prefix").to_pylist(), batch.column("doc_id").to_pylist()))
-        if head < NEIGHBOURS:
-            fresh = rows[len(tail) :][: NEIGHBOURS - head]
-            head += len(fresh)
-            yield edge(fresh)
-        pairs = []
-        for step in range(1, NEIGHBOURS + 1):
-            for i in range(max(step, len(tail)), len(rows)):
-                (tree, prefix, doc), (tree_b, prefix_b, other) = rows[i], rows[i - step]
-                if tree == tree_b and prefix[: 4 * LEAST_DEPTH] == prefix_b[: 4 * LEAST_DEPTH] and doc != other:
-                    pairs.append((min(doc, other), max(doc, other), tree))
-        if pairs:
-            a, b, tree = zip(*pairs)
-            yield output(a, b, tree, [None] * len(pairs))
-        tail = rows[-NEIGHBOURS:]
-    if tail:
-        yield edge(tail)
-
-
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs of documents that are neighbours in some order, with the first such order: ``a``, ``b``, ``tree``."""
-    step = 4 * SIGNATURE // ORDERS
-    trees = sketches.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
-    keyed = trees.select("tree", F.substring(F.concat("signature", "signature"), F.col("tree") * step + 1, F.lit(4 * PREFIX)).alias("prefix"), "doc_id")
-    order = ["tree", "prefix", "doc_id"]
-    found = settle(keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, _NEXT))
-    # The outermost rows of all partitions, a few for each, form one more sorted run.
-    edges = found.where("b IS NULL").select("tree", "prefix", F.col("a").alias("doc_id")).distinct()
-    across = edges.repartition(1).sortWithinPartitions(*order).mapInArrow(_neighbours, _NEXT)
-    return found.union(across).where("b IS NOT NULL").groupBy("a", "b").agg(F.min("tree").alias("tree"))
+        common = (_places(batch.column("sign_a"), SIGNATURE) == _places(batch.column("sign_b"), SIGNATURE)).sum(axis=1)
+        yield batch.select(["a", "b"]).filter(pa.array(common >= LEAST_AGREEING))
 
 
 def _similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,8 +181,11 @@ def _similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(c).take(pa.array(kept, pa.int64())) for c in ("a", "b")], names=["a", "b"])
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) that are linked by their full texts."""
+    first, second = (sketches.select(F.col("doc_id").alias(c), F.col("signature").alias(f"sign_{c}")) for c in ("a", "b"))
+    signed = pairs.join(first, "a").join(second, "b").select("a", "b", "sign_a", "sign_b")
+    pairs = settle(signed.mapInArrow(_agreeing, "a long, b long").distinct())
     named = settle(pairs.select(F.explode(F.array("a", "b")).alias("named")).distinct())
     involved = texts.join(measured(named, 16), F.col("doc_id") == F.col("named"), "left_semi")
     first = involved.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -174,16 +206,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = sketches.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     members = settle(sketches.select("doc_id", "n_shingles", "set_a", "set_b").join(same, ["set_a", "set_b", "n_shingles"]).select("doc_id", "n_shingles", "first_id"))
     firsts = members.where("doc_id = first_id").groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
-    near = _candidates(sketches.join(firsts, "doc_id", "left_semi"))
-    pairs = settle(near.where("a != b"))
-    # The neighbours of a few orders already connect nearly every group; the
-    # others matter only where they join two groups.
-    early = F.col("tree") < EARLY_ORDERS
-    links = _confirm(pairs.where(early).select("a", "b"), texts)
-    groups = settle(connected_components(links))
-    rest = pairs.where(~early).join(groups.toDF("a", "root_a"), "a", "left").join(groups.toDF("b", "root_b"), "b", "left")
-    apart = F.coalesce("root_a", "a") != F.coalesce("root_b", "b")
-    more = _confirm(rest.where(apart).select("a", "b"), texts)
+    distinct = sketches.join(firsts, "doc_id", "left_semi").select("doc_id", "signature")
+    links = _confirm(_candidates(distinct.withColumn("root", F.col("doc_id")), EARLY_ORDERS, EARLY_REACH), distinct, texts)
+    groups = connected_components(links).toDF("doc_id", "root")
+    grouped = settle(distinct.join(groups, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
+    more = _confirm(_candidates(grouped, ORDERS, REACH), grouped, texts)
     copies = members.where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     roots = connected_components(links.union(more).union(copies))
     sizes = members.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
