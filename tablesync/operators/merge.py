@@ -148,9 +148,17 @@ def delete_by_keys(target: DataFrame, deletes: DataFrame, keys: list[str]) -> Da
     return target.join(delete_keys, keys, "left_anti").select(*target.columns)
 
 
+def rows_named_by(target: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The target rows whose key some change row has (NULL parts: never).
+
+    Comes before any grouping of target rows: few keys are named, so the target is filtered where it lies.
+    """
+    return target.join(changes.select(*keys).where(key_not_null(keys)).distinct(), keys, "left_semi")
+
+
 def match_deletes(deletes: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
     """Every delete row with ``found``: whether some target row has its key (NULL parts: never)."""
-    target_keys = target.where(key_not_null(keys)).select(*keys).distinct().withColumn("_found", F.lit(True))
+    target_keys = rows_named_by(target.select(*keys), deletes, keys).distinct().withColumn("_found", F.lit(True))
     return deletes.join(target_keys, keys, "left").withColumn("found", F.coalesce(F.col("_found"), F.lit(False))).drop("_found")
 
 

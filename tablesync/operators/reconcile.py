@@ -132,17 +132,26 @@ def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def same_rows(source: DataFrame, target: DataFrame) -> DataFrame:
-    """One row: ``source_rows, target_rows, same_rows`` (equal multisets of rows, NULL equal to NULL)."""
+    """One row: ``source_rows, target_rows, same_rows`` (equal multisets of rows, NULL equal to NULL).
+
+    Rows are compared by the sums of two 64-bit hashes over each side, so only
+    sums are shuffled.  Different tables have equal sums with negligible
+    probability.
+    """
     columns = source.columns
-    tagged = source.select(*columns, F.lit(1).alias("_s"), F.lit(0).alias("_t")).unionByName(
-        target.select(*columns, F.lit(0).alias("_s"), F.lit(1).alias("_t"))
-    )
-    per_row = tagged.groupBy(*columns).agg(F.sum("_s").alias("_s"), F.sum("_t").alias("_t"))
-    return per_row.agg(
-        F.coalesce(F.sum("_s"), F.lit(0)).cast("bigint").alias("source_rows"),
-        F.coalesce(F.sum("_t"), F.lit(0)).cast("bigint").alias("target_rows"),
-        (F.count(F.when(F.col("_s") != F.col("_t"), 1)) == 0).alias("same_rows"),
+    both = source.select(*columns, F.lit(1).alias("_side")).unionByName(target.select(*columns, F.lit(-1).alias("_side")))
+    # The hash passes over NULLs, so their places are hashed as well.
+    nulls = [F.col(c).isNull() for c in columns]
+    differences = [
+        F.coalesce(F.sum(F.col("_side") * F.xxhash64(F.lit(seed), *columns, *nulls).cast("decimal(20,0)")), F.lit(0)) for seed in (1, 2)
+    ]
+    totals = both.agg(
+        F.count(F.when(F.col("_side") == 1, 1)).alias("source_rows"),
+        F.count(F.when(F.col("_side") == -1, 1)).alias("target_rows"),
+        *[d.alias(f"_difference_{i}") for i, d in enumerate(differences)],
     )
+    equal = (F.col("source_rows") == F.col("target_rows")) & (F.col("_difference_0") == 0) & (F.col("_difference_1") == 0)
+    return totals.select("source_rows", "target_rows", equal.alias("same_rows"))
 
 
 def approx_distinct_keys(df: DataFrame, keys: list[str], rsd: float = 0.01) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 from tablesync.functions.casts import cast_fails
 from tablesync.functions.fields import field_at
 from tablesync.operators.dictionary import TableLayout, dictionary_schemas
-from tablesync.operators.merge import key_not_null
+from tablesync.operators.merge import key_not_null, rows_named_by
 from tablesync.plans.context import Replication
+from tablesync.session import settle
 from tablesync.sources.change_files import file_kind, file_table, parse_change_records
 
 TABLE = "ENROLLMENT"
@@ -100,11 +101,11 @@ def unknown_delete_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete records whose key matches no warehouse row and no update of the same or an earlier set."""
     rep, target, layout = _enrollment(spark, data_dir)
     keys = layout.keys
-    deletes = rep.deletes(TABLE, target.schema)
+    deletes = settle(rep.deletes(TABLE, target.schema))
     first_update = (
         rep.updates(TABLE, target.schema).where(key_not_null(keys)).groupBy(*keys).agg(F.min("landing_dir").alias("_first_upd"))
     )
-    in_target = target.where(key_not_null(keys)).select(*keys).distinct().withColumn("_in_tgt", F.lit(True))
+    in_target = rows_named_by(target.select(*keys), deletes, keys).distinct().withColumn("_in_tgt", F.lit(True))
     matched = F.col("_in_tgt").isNotNull() | (F.col("_first_upd") <= F.col("landing_dir"))
     return (
         deletes.join(first_update, keys, "left")
@@ -118,11 +119,11 @@ def late_change_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update records older than a version of the same row already seen (warehouse or an earlier set)."""
     rep, target, layout = _enrollment(spark, data_dir)
     keys = layout.keys
-    updates = rep.updates(TABLE, target.schema).where(key_not_null(keys) & F.col("last_upd").isNotNull())
+    updates = settle(rep.updates(TABLE, target.schema).where(key_not_null(keys) & F.col("last_upd").isNotNull()))
     per_set = updates.groupBy(*keys, "landing_dir").agg(F.max("last_upd").alias("_set_max"))
     earlier = Window.partitionBy(*keys).orderBy("landing_dir").rowsBetween(Window.unboundedPreceding, -1)
     per_set = per_set.select(*keys, "landing_dir", F.max("_set_max").over(earlier).alias("_prior_sets"))
-    in_target = target.where(key_not_null(keys)).groupBy(*keys).agg(F.max("last_upd").alias("_prior_tgt"))
+    in_target = rows_named_by(target, updates, keys).groupBy(*keys).agg(F.max("last_upd").alias("_prior_tgt"))
     prior = F.greatest(F.col("_prior_sets"), F.col("_prior_tgt"))
     return (
         updates.join(per_set, [*keys, "landing_dir"])

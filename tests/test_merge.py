@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.operators import merge
+from tablesync.operators.reconcile import same_rows
 from tablesync.plans import changes, streams, sync
 from tablesync.session import settle
 from tests import brute_force
@@ -65,6 +66,20 @@ def test_changed_rows_lists_differing_columns(frames):
     assert rows == {2: ["a"], 5: ["b"], 6: ["a"], 7: ["a"]}
 
 
+def test_deletes_are_matched_by_whole_keys(frames):
+    target, _, deletes = frames
+    assert_same_rows(merge.match_deletes(deletes, target, ["k"]).collect(), [(6, True), (6, True), (10, False), (99, False), (None, False)])
+
+
+def test_tables_are_the_same_only_with_equal_rows_as_often(spark):
+    def equal(a, b):
+        return same_rows(*(spark.createDataFrame(rows, "a string, b string") for rows in (a, b))).first().same_rows
+
+    assert equal([("x", None), ("y", "z"), ("y", "z")], [("y", "z"), ("x", None), ("y", "z")]) and equal([], [])
+    assert not equal([("x", None)], [(None, "x")])
+    assert not equal([("x", "y"), ("x", "y"), ("a", "b")], [("x", "y"), ("a", "b"), ("a", "b")])
+
+
 def test_all_key_table(spark):
     target = spark.createDataFrame([(1, 1), (1, 2)], "a int, b int")
     updates = spark.createDataFrame([(1, 1), (2, 2)], "a int, b int")
