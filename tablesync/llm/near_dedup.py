@@ -35,14 +35,14 @@ ORDERS = 16
 # Signature places kept as an order's sort key, those that a pair must share from the start, and in all.
 PREFIX = 24
 LEAST_DEPTH = 2
-LEAST_COMMON = 13
+LEAST_COMMON = 15
 # Places of the whole signature that a pair must share before its texts are compared.  Of
-# pairs with just the similarity asked for, about one in 10,000 shares fewer.
-LEAST_AGREEING = 34
+# pairs with just the similarity asked for, about one in 1,000 shares fewer.
+LEAST_AGREEING = 38
 # The orders searched first and how far, and how far all orders are searched then.
 EARLY_ORDERS = 2
 EARLY_REACH = 2
-REACH = 100
+REACH = 8
 # Texts hashed at a time.
 ROWS = 500
 
