@@ -2,17 +2,16 @@
 
 A text is the set of its distinct five-word shingles.  Its signature holds one
 minimum per hash function, so two signatures agree in each place with the
-probability that the sets' similarity gives.  The forest is a number of sorted
-orders of all signatures, each reading the signature from another place on.
-In every order a document is compared with the documents around it, which are
-those that share the longest prefix with it: the depth of comparison adapts by
-itself, deep where many documents are alike and shallow where few are.
-
-Documents with equal sets are reduced to one before the search.  Next neighbours
-in a few orders connect most groups.  All orders are then searched further
-around each document, for partners outside its group only, so that a crowd of
-texts with a common passage does not hide a closer one, and a large group of
-copies adds no pairs.  Every link is confirmed on the full sets.
+probability that the sets' similarity gives.  The forest is a number of trees,
+each reading the signature from another place on.  Documents meet in a tree when
+their readings start alike, and all that meet are compared by whole signatures.
+
+Documents with equal sets are reduced to one before the search.  What the search
+returns is not pairs but clusters: the documents that a chain of similar
+signatures connects.  Inside a cluster all full sets are compared.  Both steps
+return a link from the first document of a group to each other one, so a crowd
+of texts with a common passage, or a large group of copies, adds as many rows as
+it has members, and hides nothing.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,18 +31,19 @@ from tablesync.llm.word_hashes import hash_words, mix, run_hashes
 SHINGLE = 5
 MIN_PERCENT = 75
 SIGNATURE = 64
-ORDERS = 16
-# Signature places kept as an order's sort key, those that a pair must share from the start, and in all.
-PREFIX = 24
-LEAST_DEPTH = 2
-LEAST_COMMON = 15
+TREES = 16
+# Signature places that two documents must share at the start of a tree's reading to meet there.
+DEPTH = 2
 # Places of the whole signature that a pair must share before its texts are compared.  Of
 # pairs with just the similarity asked for, about one in 1,000 shares fewer.
 LEAST_AGREEING = 38
-# The orders searched first and how far, and how far all orders are searched then.
-EARLY_ORDERS = 2
-EARLY_REACH = 2
-REACH = 8
+# Documents that a task compares with each other at a time: a larger group is dealt out in
+# blocks, and every two blocks meet once.  Up to MOST_BLOCKS, blocks stay as small as the step
+# allows, which spreads the work; then they grow up to LARGEST_BLOCK, which saves copies of rows.
+MOST_BLOCKS = 32
+LARGEST_BLOCK = 4000
+SIGNATURE_BLOCK = 500
+SET_BLOCK = 64
 # Texts hashed at a time.
 ROWS = 500
 
@@ -51,7 +52,7 @@ _FUNCTIONS = np.random.default_rng(7).integers(1, 2**63, SIGNATURE, dtype=np.uin
 _GROUP = 1 << 16
 
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
-_NEXT = "a long, b long, tree int, prefix binary, root long"
+_LINK = "a long, b long"
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -98,99 +99,109 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*columns, pa.array(signatures, pa.binary())], names=["doc_id", "n_shingles", "set_a", "set_b", "signature"])
 
 
-def _places(signatures: pa.Array, n: int) -> np.ndarray:
-    """Signatures, or parts of ``n`` places, as rows of a matrix."""
-    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint16).reshape(-1, n)
-
-
-def _neighbours(reach: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Finds likely pairs up to ``reach`` rows apart, of different groups, in sorted rows of (tree, prefix, doc_id, root).
-
-    The first and last rows come back as well, without a partner, because
-    their neighbours may be in another partition.
-    """
-
-    def edge(rows: pa.Table) -> list[pa.RecordBatch]:
-        columns = [rows["doc_id"], pa.nulls(len(rows), pa.int64()), rows["tree"], rows["prefix"], rows["root"]]
-        return pa.table(columns, names=["a", "b", "tree", "prefix", "root"]).to_batches()
+def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingle set of each text that has words."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            part = batch.slice(start, ROWS)
+            sets = pa.array([s.tobytes() for s in shingle_sets(part.column(1))], pa.binary())
+            rows = pa.RecordBatch.from_arrays([part.column(0), sets], names=["doc_id", "value"])
+            yield rows.filter(pc.greater(pc.binary_length(sets), 0))
+
+
+# Given the values of a group, tells which of the rows ``rest`` are like row ``x``.
+Alike = Callable[[int, np.ndarray], np.ndarray]
+
+
+def _by_signature(values: list[bytes]) -> Alike:
+    """Whole signatures that agree in enough places."""
+    places = np.frombuffer(b"".join(values), np.uint16).reshape(-1, SIGNATURE)
+    return lambda x, rest: np.count_nonzero(places[rest] == places[x], axis=1) >= LEAST_AGREEING
+
+
+def _by_set(values: list[bytes]) -> Alike:
+    """Full shingle sets that are similar enough."""
+    sizes = np.array([len(v) // 8 for v in values])
+    owner = np.repeat(np.arange(len(values)), sizes)
+    shingles, numbers = np.unique(np.frombuffer(b"".join(values), np.uint64), return_inverse=True)
+    ends = np.cumsum(sizes)
+
+    def alike(x: int, rest: np.ndarray) -> np.ndarray:
+        own = np.zeros(len(shingles), bool)
+        own[numbers[ends[x] - sizes[x] : ends[x]]] = True
+        common = np.bincount(owner[own[numbers]], minlength=len(values))[rest]
+        return 100 * common >= MIN_PERCENT * (sizes[x] + sizes[rest] - common)
+
+    return alike
+
+
+def _chains(n: int, alike: Alike) -> Iterator[tuple[int, np.ndarray]]:
+    """The first row of every chain of alike rows, with others of the chain; each other row comes once."""
+    rest = np.arange(n)
+    while len(rest) > 1:
+        first, rest = int(rest[0]), rest[1:]
+        reached = [first]
+        while reached and len(rest):
+            near = alike(reached.pop(), rest)
+            if near.any():
+                yield first, rest[near]
+                reached += rest[near].tolist()
+                rest = rest[~near]
+
+
+def _link_cells(compare: Callable[[list[bytes]], Alike]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links the alike rows of each cell, in sorted rows of (cell, doc_id, value)."""
+
+    def links(rows: pa.Table, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+        docs = rows["doc_id"].to_numpy()
+        firsts, others = [], []
+        for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            if end - start > 1:
+                for first, near in _chains(end - start, compare(rows["value"].slice(start, end - start).to_pylist())):
+                    firsts.append(np.full(len(near), docs[start + first]))
+                    others.append(docs[start + near])
+        if firsts:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (firsts, others)], names=["a", "b"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail: pa.Table | None = None
-        head = 0
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            fresh = pa.Table.from_batches([batch])
-            if head < reach:
-                yield from edge(fresh.slice(0, reach - head))
-                head += len(fresh)
-            old = len(tail) if tail is not None else 0
-            rows = pa.concat_tables([tail, fresh]).combine_chunks() if old else fresh
-            places = _places(rows["prefix"], PREFIX)
-            trees, docs, roots = (rows[c].to_numpy() for c in ("tree", "doc_id", "root"))
-            # Rows that share the least depth are side by side and have one number.
-            starts = (trees[1:] != trees[:-1]) | (places[1:, :LEAST_DEPTH] != places[:-1, :LEAST_DEPTH]).any(axis=1)
-            region = np.concatenate([[0], np.cumsum(starts)])
-            for step in range(1, min(reach, len(rows) - 1) + 1):
-                later = np.arange(max(step, old), len(rows))
-                later = later[region[later] == region[later - step]]
-                if not len(later):
-                    break
-                later = later[roots[later] != roots[later - step]]
-                later = later[(places[later] == places[later - step]).sum(axis=1) >= LEAST_COMMON]
-                if len(later):
-                    x, y = docs[later], docs[later - step]
-                    none = [pa.nulls(len(later), t) for t in (pa.int32(), pa.binary(), pa.int64())]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), *none], names=["a", "b", "tree", "prefix", "root"])
-            tail = rows.slice(max(0, len(rows) - reach))
-        if tail is not None:
-            yield from edge(tail)
+            if not len(batch):
+                continue
+            rows = pa.Table.from_batches([*held, batch]).combine_chunks()
+            cells = rows["cell"].to_numpy()
+            bounds = np.concatenate([[0], np.flatnonzero(cells[1:] != cells[:-1]) + 1])
+            yield from links(rows, bounds)
+            # The last cell may go on in the next batch.
+            held = rows.slice(bounds[-1]).to_batches()
+        if held:
+            rows = pa.Table.from_batches(held).combine_chunks()
+            yield from links(rows, np.array([0, len(rows)]))
 
     return run
 
 
-def _candidates(sketches: DataFrame, orders: int, reach: int) -> DataFrame:
-    """Pairs of documents (a, b) with different ``root`` that are close in one of the first ``orders`` orders."""
-    step = 2 * SIGNATURE // ORDERS
-    trees = sketches.select("doc_id", "root", "signature", F.explode(F.sequence(F.lit(0), F.lit(orders - 1))).alias("tree"))
-    keyed = trees.select("tree", F.substring(F.concat("signature", "signature"), F.col("tree") * step + 1, F.lit(2 * PREFIX)).alias("prefix"), "doc_id", "root")
-    order = ["tree", "prefix", "doc_id"]
-    search = _neighbours(reach)
-    found = settle(keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(search, _NEXT))
-    # The outermost rows of all partitions form one more sorted run for each order.
-    edges = found.where("b IS NULL").select("tree", "prefix", F.col("a").alias("doc_id"), "root").distinct()
-    across = edges.repartition("tree").sortWithinPartitions(*order).mapInArrow(search, _NEXT)
-    return found.union(across).where("b IS NOT NULL").select("a", "b").distinct()
-
+def _links(members: DataFrame, values: DataFrame, block: int, compare: Callable[[list[bytes]], Alike]) -> DataFrame:
+    """Links (a, b) that connect the documents of each ``key`` whose values are alike, directly or by a chain.
 
-def _agreeing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose whole signatures agree in enough places."""
-    for batch in batches:
-        common = (_places(batch.column("sign_a"), SIGNATURE) == _places(batch.column("sign_b"), SIGNATURE)).sum(axis=1)
-        yield batch.select(["a", "b"]).filter(pa.array(common >= LEAST_AGREEING))
+    ``members`` has (key, doc_id), ``values`` has (doc_id, value).  A key with
+    more than ``block`` documents is compared in several tasks.
+    """
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    blocks = F.ceil(F.col("n") / F.greatest(F.lit(block), F.least(F.col("n") / MOST_BLOCKS, F.lit(LARGEST_BLOCK))))
+    numbered = members.join(sizes, "key").withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    meetings = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: F.xxhash64("key", F.least("own", i), F.greatest("own", i)))
+    dealt = numbered.select("doc_id", F.explode(meetings).alias("cell")).join(values, "doc_id").select("cell", "doc_id", "value")
+    return dealt.repartition("cell").sortWithinPartitions("cell", "doc_id").mapInArrow(_link_cells(compare), _LINK)
 
 
-def _similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose full shingle sets are similar enough."""
-    for batch in batches:
-        kept = []
-        for i, (x, y) in enumerate(zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b")))):
-            both = np.sort(np.concatenate([x, y]))
-            # Equal neighbours of the merged sets are the common shingles.
-            common = int(np.count_nonzero(both[1:] == both[:-1]))
-            if 100 * common >= MIN_PERCENT * (len(both) - common):
-                kept.append(i)
-        yield pa.RecordBatch.from_arrays([batch.column(c).take(pa.array(kept, pa.int64())) for c in ("a", "b")], names=["a", "b"])
-
-
-def _confirm(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are linked by their full texts."""
-    first, second = (sketches.select(F.col("doc_id").alias(c), F.col("signature").alias(f"sign_{c}")) for c in ("a", "b"))
-    signed = pairs.join(first, "a").join(second, "b").select("a", "b", "sign_a", "sign_b")
-    pairs = settle(signed.mapInArrow(_agreeing, "a long, b long").distinct())
-    named = settle(pairs.select(F.explode(F.array("a", "b")).alias("named")).distinct())
-    involved = texts.join(measured(named, 16), F.col("doc_id") == F.col("named"), "left_semi")
-    first = involved.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    second = involved.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return settle(pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long"))
+def _clusters(sketches: DataFrame) -> DataFrame:
+    """The documents that chains of similar signatures connect: (key, doc_id)."""
+    step = 2 * SIGNATURE // TREES
+    starts = [F.xxhash64(F.lit(tree), F.substring("signature", tree * step + 1, 2 * DEPTH)) for tree in range(TREES)]
+    met = sketches.select(F.explode(F.array(*starts)).alias("key"), "doc_id")
+    likely = _links(met, sketches.select("doc_id", F.col("signature").alias("value")), SIGNATURE_BLOCK, _by_signature)
+    return settle(connected_components(likely).select(F.col("root").alias("key"), F.col("node").alias("doc_id")))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -207,12 +218,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = settle(sketches.select("doc_id", "n_shingles", "set_a", "set_b").join(same, ["set_a", "set_b", "n_shingles"]).select("doc_id", "n_shingles", "first_id"))
     firsts = members.where("doc_id = first_id").groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
     distinct = sketches.join(firsts, "doc_id", "left_semi").select("doc_id", "signature")
-    links = _confirm(_candidates(distinct.withColumn("root", F.col("doc_id")), EARLY_ORDERS, EARLY_REACH), distinct, texts)
-    groups = connected_components(links).toDF("doc_id", "root")
-    grouped = settle(distinct.join(groups, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
-    more = _confirm(_candidates(grouped, ORDERS, REACH), grouped, texts)
+    clusters = _clusters(distinct)
+    named = measured(clusters.select(F.col("doc_id").alias("named")), 16)
+    sets = texts.join(named, F.col("doc_id") == F.col("named"), "left_semi").mapInArrow(_sets, "doc_id long, value binary")
+    links = _links(clusters, sets, SET_BLOCK, _by_set)
     copies = members.where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
-    roots = connected_components(links.union(more).union(copies))
+    roots = connected_components(links.union(copies))
     sizes = members.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return sizes.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")

@@ -81,6 +81,17 @@ def test_a_chain_of_many_near_copies_is_one_group(spark):
     assert {r.component_id for r in groups.collect()} == {0}
 
 
+def test_a_crowd_with_a_common_passage_hides_no_pair(spark):
+    rng = random.Random(4)
+    passage = sentence(rng, 170)
+    rows = [(i, f"{passage} {sentence(rng, 34)}") for i in range(1000)]
+    for i in range(0, 1000, 5):
+        words = rows[i][1].split(" ")
+        rows.append((1000 + i, " ".join([*words[:-21], *sentence(rng, 21).split(" ")])))
+    groups = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(5))
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {i: i % 1000 for i, _ in rows}
+
+
 def test_repeated_passages(docs, texts):
     found = substring_dedup.repeat_report(docs)
     assert rows_of(found, *found.columns) == sorted(brute_force.repeats(texts))
