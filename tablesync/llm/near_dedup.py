@@ -35,8 +35,8 @@ TREES = 16
 # Signature places that two documents must share at the start of a tree's reading to meet there.
 DEPTH = 2
 # Places of the whole signature that a pair must share before its texts are compared.  Of
-# pairs with just the similarity asked for, about one in 1,000 shares fewer.
-LEAST_AGREEING = 38
+# pairs with just the similarity asked for, about one in 20,000 shares fewer.
+LEAST_AGREEING = 34
 # Documents that a task compares with each other at a time: a larger group is dealt out in
 # blocks, and every two blocks meet once.  Up to MOST_BLOCKS, blocks stay as small as the step
 # allows, which spreads the work; then they grow up to LARGEST_BLOCK, which saves copies of rows.

@@ -92,6 +92,16 @@ def test_a_crowd_with_a_common_passage_hides_no_pair(spark):
     assert {r.doc_id: r.component_id for r in groups.collect()} == {i: i % 1000 for i, _ in rows}
 
 
+def test_lone_pairs_just_similar_enough_are_found(spark):
+    rng = random.Random(7)
+    rows = []
+    for i in range(0, 4000, 2):
+        words = sentence(rng, 60).split(" ")
+        rows += [(i, " ".join(words)), (i + 1, " ".join([*words[:-8], *sentence(rng, 8).split(" ")]))]
+    groups = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(5))
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_repeated_passages(docs, texts):
     found = substring_dedup.repeat_report(docs)
     assert rows_of(found, *found.columns) == sorted(brute_force.repeats(texts))
