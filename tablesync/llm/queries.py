@@ -12,10 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import decontamination, host_rules, html_extraction, near_dedup, quality_ranking, source_mixing, substring_dedup, token_counts, toxicity
+from tablesync.llm import decontamination, fill_in_middle, host_rules, html_extraction, near_dedup, quality_ranking, source_mixing, substring_dedup, token_counts, toxicity, url_filters
 from tablesync.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+# What to crawl of the hosts in ``pages``: Spanish and French pages under .net and one site's English ones stay out.
+URL_RULES = [
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+]
 
 
 def _fold(doc_id: str, folds: int) -> Column:
@@ -74,3 +82,13 @@ def host_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that earlier ones hold."""
     return substring_dedup.repeat_report(read_table(spark, data_dir, "documents"))
+
+
+def fill_in_middle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training."""
+    return fill_in_middle.fill_in_middle_digest(read_table(spark, data_dir, "documents"))
+
+
+def url_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page may be used, by its URL and its aliases."""
+    return url_filters.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
