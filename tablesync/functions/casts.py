@@ -1,7 +1,8 @@
 """Casting text fields to column types.
 
-``cast`` fails the query on a bad value (ANSI mode); ``try_cast`` gives NULL,
-which the audits use to find bad values without stopping.
+All three functions follow one rule: a text is bad if it does not convert or has
+another written form than the feeds use.  :func:`strict_cast` fails the query on a
+bad value, :func:`lenient_cast` gives NULL, and :func:`cast_fails` tells which are bad.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ def well_formed(col: Column, data_type: DataType) -> Column:
 def strict_cast(col: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return col
-    return col.cast(data_type)
+    refused = F.raise_error(F.concat(F.lit(f"not a {data_type.simpleString()}: "), col)).cast(data_type)
+    return F.when(col.isNotNull() & ~well_formed(col, data_type), refused).otherwise(col.cast(data_type))
 
 
 def lenient_cast(col: Column, data_type: DataType) -> Column:

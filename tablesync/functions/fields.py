@@ -17,8 +17,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
+
+from tablesync.functions.export import timestamp_text
 
 CHANGE_FILE_CHARSET = "ISO-2022-CN"
+# The JVM's name for writing it; Han characters are those of GB2312.
+WRITING_CHARSET = "x-ISO-2022-CN-GB"
 
 
 def _field_pattern(sep: str) -> str:
@@ -76,6 +81,23 @@ def decode_records(raw: Column, charset: str = CHANGE_FILE_CHARSET) -> Column:
     return F.decode(raw, charset)
 
 
+def encode_text(text: Column) -> Column:
+    """Text as bytes of the feed charset; fails the query on characters that it lacks, its own shift codes included."""
+    refused = F.raise_error(F.lit("a value holds shift codes of the feed charset")).cast("binary")
+    return F.when(text.rlike("[\\x0e\\x0f\\x1b]"), refused).otherwise(F.encode(text, WRITING_CHARSET))
+
+
+def change_file_field(value: Column, data_type: DataType) -> Column:
+    """A value as a field of the change-file dialect: NULL as an empty field, quoted where it would read otherwise."""
+    if isinstance(data_type, (TimestampType, TimestampNTZType, DateType)):
+        text = timestamp_text(value.cast("timestamp_ntz"))
+    else:
+        text = value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    needs_quotes = (text == "") | (text == "\\N") | text.rlike('[\\t\\n\\r"]')
+    return F.when(text.isNull(), F.lit("")).when(needs_quotes, quoted).otherwise(text)
+
+
 def field_at(fields: Column, position: int) -> Column:
     """1-based field, NULL past the end of the record."""
     return F.try_element_at(fields, F.lit(position))

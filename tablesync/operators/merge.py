@@ -210,13 +210,28 @@ def _logged(name: Column, action: str) -> Column:
     return F.struct(name.alias("set"), F.lit(action).alias("action"))
 
 
+def row_values(non_keys: list[str]) -> Column:
+    """A row's non-key values as one; the first field keeps it valid for tables that have only key columns."""
+    return F.struct(F.lit(True).alias("_row"), *non_keys)
+
+
+def updated_values(values: Column, event: Column, non_keys: list[str], null_safe: bool) -> Column:
+    """A row's values after the update, if any, of an event of its key."""
+    return F.when(_takes(values, event, non_keys, null_safe), event["winner"]).otherwise(values)
+
+
+def _takes(values: Column, event: Column, non_keys: list[str], null_safe: bool) -> Column:
+    """Whether an event's winning update row changes a row with these values."""
+    differs = [_differs(values[c], event["winner"][c], null_safe) for c in non_keys]
+    return event["winner"].isNotNull() & reduce(lambda a, b: a | b, differs, F.lit(False))
+
+
 def _follow(values: Column, log: Column, events: Column, non_keys: list[str], null_safe: bool) -> Column:
     """What becomes of one row under its key's events: its last ``values``, whether it is ``alive``, and its ``log``."""
 
     def step(row: Column, event: Column) -> Column:
         matched = event["winner"].isNotNull()
-        differs = [_differs(row["values"][c], event["winner"][c], null_safe) for c in non_keys]
-        change = matched & reduce(lambda a, b: a | b, differs, F.lit(False))
+        change = _takes(row["values"], event, non_keys, null_safe)
         actions = F.array(
             F.when(change, _logged(event["set"], "updated")).when(matched, _logged(event["set"], "unchanged")),
             F.when(event["deletes"], _logged(event["set"], "deleted")),
@@ -231,7 +246,7 @@ def _follow(values: Column, log: Column, events: Column, non_keys: list[str], nu
     return F.aggregate(events, F.struct(values.alias("values"), F.lit(True).alias("alive"), log.cast(_LOG).alias("log")), step)
 
 
-def _key_events(updates: DataFrame, deletes: DataFrame, keys: list[str], values: Column, set_name: str) -> DataFrame:
+def key_events(updates: DataFrame, deletes: DataFrame, keys: list[str], values: Column, set_name: str) -> DataFrame:
     """Per key named by any set: ``_events``, what each set does to it, in order of the sets' names.
 
     Rows are reduced to one winner per key and set before they are grouped, so
@@ -250,6 +265,25 @@ def _key_events(updates: DataFrame, deletes: DataFrame, keys: list[str], values:
     return per_set.groupBy(*keys).agg(F.sort_array(F.collect_list(event)).alias("_events"))
 
 
+def inserted_rows(updates: DataFrame, events: DataFrame, known: DataFrame, keys: list[str], set_name: str) -> DataFrame:
+    """The update rows that their set inserts, with ``_events``: what happens to them from then on.
+
+    ``known`` has the keys that the table holds at the start.  Whether a key has
+    rows before some later set follows from the last set before it that names
+    the key: it has unless that set deletes it.
+    """
+    name = F.col(set_name)
+    previous = F.try_element_at(F.filter("_events", lambda e: e["set"] < name), F.lit(-1))
+    missing = F.coalesce(previous["deletes"], F.col("_known").isNull())
+    # An inserted row is not updated by its own set, but may be deleted by it.
+    onwards = F.transform(
+        F.filter("_events", lambda e: e["set"] >= name),
+        lambda e: F.struct(e["set"].alias("set"), F.when(e["set"] > name, e["winner"]).alias("winner"), e["deletes"].alias("deletes")),
+    )
+    joined = updates.where(key_not_null(keys)).join(events, keys).join(known.withColumn("_known", F.lit(True)), keys, "left")
+    return joined.where(missing).withColumn("_events", onwards)
+
+
 def fold_change_sets(
     target: DataFrame,
     updates: DataFrame,
@@ -268,35 +302,23 @@ def fold_change_sets(
 
     The number of Spark jobs does not depend on the number of sets.  What the
     sets do to a key is gathered once, and each row then follows its key's
-    events by itself.  Whether a key has rows before some set, which decides
-    on inserts, follows from the last set before it that names the key: it has
-    unless that set deletes it.  Rows whose key no set names pass through
-    untouched.  ``materialize`` (for example a reliable checkpoint) keeps the
-    results that are used again; they are as large as the change volume.
+    events by itself.  Rows whose key no set names pass through untouched.
+    ``materialize`` (for example a reliable checkpoint) keeps the results that
+    are used again; they are as large as the change volume.
     """
     columns = target.columns
     others = [c for c in columns if c not in keys and c not in non_keys]
     nn = key_not_null(keys)
-    # The first field keeps the struct valid for tables that have only key columns.
-    values = F.struct(F.lit(True).alias("_row"), *non_keys)
-    events = materialize(_key_events(updates, deletes, keys, values, set_name))
+    values = row_values(non_keys)
+    events = materialize(key_events(updates, deletes, keys, values, set_name))
 
     def followed(rows: DataFrame, log: Column, own_events: Column) -> DataFrame:
         return rows.select(*keys, *others, _follow(values, log, own_events, non_keys, null_safe).alias("_end"))
 
     present = materialize(followed(target.join(events, keys), F.array(), F.col("_events")))
-    known = present.select(*keys).distinct().withColumn("_known", F.lit(True))
-
-    name = F.col(set_name)
-    previous = F.try_element_at(F.filter("_events", lambda e: e["set"] < name), F.lit(-1))
-    missing = F.coalesce(previous["deletes"], F.col("_known").isNull())
-    # An inserted row is not updated by its own set, but may be deleted by it.
-    onwards = F.transform(
-        F.filter("_events", lambda e: e["set"] >= name),
-        lambda e: F.struct(e["set"].alias("set"), F.when(e["set"] > name, e["winner"]).alias("winner"), e["deletes"].alias("deletes")),
-    )
-    inserted = F.array(_logged(name, "inserted"))
-    added = followed(updates.where(nn).join(events, keys).join(known, keys, "left").where(missing), inserted, onwards)
+    known = present.select(*keys).distinct()
+    inserted = F.array(_logged(F.col(set_name), "inserted"))
+    added = followed(inserted_rows(updates, events, known, keys, set_name), inserted, F.col("_events"))
     # Rows with a NULL key part are inserted by every set and never matched again.
     no_events = F.array().cast(events.schema["_events"].dataType)
     unkeyed = followed(updates.where(~nn), inserted, no_events)

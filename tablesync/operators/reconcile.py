@@ -131,6 +131,11 @@ def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
     return both.agg(*[F.max(c).alias(c) for c in lcols + rcols])
 
 
+def row_hash(columns: list[str], seed: int) -> Column:
+    """A 64-bit hash of whole rows.  Hashing passes over NULLs, so their places are hashed as well."""
+    return F.xxhash64(F.lit(seed), *columns, *[F.col(c).isNull() for c in columns])
+
+
 def same_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     """One row: ``source_rows, target_rows, same_rows`` (equal multisets of rows, NULL equal to NULL).
 
@@ -140,11 +145,7 @@ def same_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     """
     columns = source.columns
     both = source.select(*columns, F.lit(1).alias("_side")).unionByName(target.select(*columns, F.lit(-1).alias("_side")))
-    # The hash passes over NULLs, so their places are hashed as well.
-    nulls = [F.col(c).isNull() for c in columns]
-    differences = [
-        F.coalesce(F.sum(F.col("_side") * F.xxhash64(F.lit(seed), *columns, *nulls).cast("decimal(20,0)")), F.lit(0)) for seed in (1, 2)
-    ]
+    differences = [F.coalesce(F.sum(F.col("_side") * row_hash(columns, seed).cast("decimal(20,0)")), F.lit(0)) for seed in (1, 2)]
     totals = both.agg(
         F.count(F.when(F.col("_side") == 1, 1)).alias("source_rows"),
         F.count(F.when(F.col("_side") == -1, 1)).alias("target_rows"),
@@ -168,6 +169,26 @@ def _per_key(df: DataFrame, keys: list[str], non_keys: list[str], prefix: str) -
     )
 
 
+def outdated_keys(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys with no NULL part that ``target`` must change to hold the rows of ``source``: ``keys.., in_source``.
+
+    These are the keys of source rows that the target lacks or holds, in any of
+    its rows, with another value (NULL equal to NULL), and the keys that only the
+    target has.  Only keys and two hashes of each row are shuffled.
+    """
+    columns = source.columns
+    both = F.struct(row_hash(columns, 1), row_hash(columns, 2))
+
+    def per_key(side: DataFrame, name: str) -> DataFrame:
+        hashed = side.where(key_not_null(keys)).select(*keys, both.alias("_hash"))
+        return hashed.groupBy(*keys).agg(F.min("_hash").alias(f"_{name}_low"), F.max("_hash").alias(f"_{name}_high"))
+
+    joined = per_key(source, "s").join(per_key(target.select(*columns), "t"), keys, "full")
+    same = F.col("_s_low").eqNullSafe(F.col("_t_low")) & F.col("_s_high").eqNullSafe(F.col("_t_high"))
+    one_value = F.col("_s_low").eqNullSafe(F.col("_s_high"))
+    return joined.where(~(same & one_value)).select(*keys, F.col("_s_low").isNotNull().alias("in_source"))
+
+
 def row_level_diff(source: DataFrame, target: DataFrame, keys: list[str], key_filter: Column | None = None) -> DataFrame:
     """Keys not matched one to one by identical rows: ``keys.., status``.
 

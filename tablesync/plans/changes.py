@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.operators import merge
+from tablesync.operators import history, merge
 from tablesync.plans.context import Replication
 from tablesync.session import checkpoint_root, settle
 from tablesync.sources.change_files import decode_change_records, parse_change_records
@@ -120,6 +120,16 @@ def apply_change_sets_in_order_job(spark: SparkSession, data_dir: str) -> DataFr
     return result
 
 
+def build_row_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every row across all change sets, with the sets that brought and ended it."""
+    rep = Replication(spark, data_dir)
+    target = rep.warehouse_copy(TABLE)
+    layout = rep.layout(TABLE)
+    sets = rep.change_sets(TABLE, target.schema, rep.change_set_names)
+    versions = history.row_history(target, *sets, layout.keys, layout.non_keys, settle)
+    return versions.select(*[c for c in target.columns if c in layout.columns], "valid_from", "valid_to")
+
+
 def replay_idempotence_check_job(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Rows whose number of copies changes when one change set is applied a second time."""
     target, cs, layout = _one_set(spark, data_dir, landing_dir)

@@ -10,16 +10,21 @@ stops the other tables.
 Each table is written once per run, and its log entry records the change
 sets handled together with their outcome, so that data and progress commit in
 one step.  A rerun reads that record and handles only new sets: an interrupted
-run resumes without applying a set twice.
+run resumes without applying a set twice.  The record also says which run handled
+a set and when, and is never changed, so it is the table's sync history.
+
+Tables do not depend on each other, so several are synced at a time.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,6 +33,7 @@ from tablesync.operators import merge
 from tablesync.plans.context import Replication, SyncError
 from tablesync.plans.audits import discover_change_sets
 from tablesync.session import checkpoint_root, new_work_dir, settle
+from tablesync.sources import fs
 from tablesync.sources.change_files import cast_failures, table_records
 from tablesync.sources.warehouse import Warehouse, stamp_comment
 
@@ -36,6 +42,14 @@ LOG = logging.getLogger(__name__)
 REPORT_SCHEMA = "landing_dir string, table_name string, status string, inserted bigint, updated bigint, unchanged bigint, deleted bigint"
 
 
+HISTORY_SCHEMA = f"run_no int, run_at timestamp_ntz, {REPORT_SCHEMA}"
+
+# Tables synced at the same time; more would only wait for the same executors.
+TABLES_AT_ONCE = 4
+# The log of sync runs, and where tables that cannot be synced keep their record.
+RUNS, UNSYNCED = "_runs", "_unsynced"
+
+
 @dataclass
 class TableRun:
     """Outcome of one table in one run."""
@@ -80,11 +94,15 @@ def sync_one_table(
     sets: list[str],
     stamp: bool = True,
     count_rows: bool = False,
+    mark: dict | None = None,
 ) -> TableRun:
-    """Apply the not-yet-handled change sets of one table and write it once."""
+    """Apply the not-yet-handled change sets of one table and write it once.
+
+    ``mark``, which says what run this is, is recorded with each of them.
+    """
     run = TableRun(table_name)
     # A table that cannot be synced has no log of its own; its sets are recorded beside the tables.
-    aside = f"_unsynced/{table_name}"
+    aside = f"{UNSYNCED}/{table_name}"
     handled = {**warehouse.meta(aside).get("handled", {}), **warehouse.meta(table_name).get("handled", {})}
     pending = [s for s in sets if s not in handled]
     if not pending:
@@ -98,13 +116,13 @@ def sync_one_table(
         run.error = str(exc)
         # Only the first set of a table fails, the later ones are skipped for it.
         run.report = [_row(s, table_name, "failed" if i == 0 and not handled else "skipped") for i, s in enumerate(pending)]
-        warehouse.adopt(aside, None, StructType([]), meta={"handled": {**handled, **{r["landing_dir"]: r for r in run.report}}})
+        warehouse.adopt(aside, None, StructType([]), meta=_handled(handled, run.report, mark))
         if count_rows and rep.has_warehouse_copy(table_name):
             run.rows_before = run.rows_after = rep.warehouse_copy(table_name).count()
         return run
     if any(v["status"] != "applied" for v in handled.values()):
         run.report = [_row(s, table_name, "skipped") for s in pending]
-        _commit(warehouse, table_name, None, handled, run.report, stamp)
+        _commit(warehouse, table_name, None, _handled(handled, run.report, mark), stamp)
         return run
     layout = rep.layout(table_name)
     target = warehouse.read(table_name)
@@ -130,7 +148,7 @@ def sync_one_table(
             for i, s in enumerate(rest)
         ]
     run.report = report
-    _commit(warehouse, table_name, result, handled, report, stamp)
+    _commit(warehouse, table_name, result, _handled(handled, report, mark), stamp)
     if count_rows:
         run.rows_after = warehouse.read(table_name).count()
     return run
@@ -145,21 +163,17 @@ def _row(landing_dir: str, table_name: str, status: str, **counts: int) -> dict:
     }
 
 
-def _commit(warehouse: Warehouse, table_name: str, result: DataFrame | None, handled: dict, report: list[dict], stamp: bool) -> None:
+def _handled(before: dict, report: list[dict], mark: dict | None) -> dict:
+    """Metadata that adds the outcome of this run's change sets to what is recorded."""
+    return {"handled": {**before, **{r["landing_dir"]: {**r, **(mark or {})} for r in report}}}
+
+
+def _commit(warehouse: Warehouse, table_name: str, result: DataFrame | None, meta: dict, stamp: bool) -> None:
     """Write the table (if anything was applied) and record the handled sets in the same log entry."""
-    meta = {"handled": {**handled, **{r["landing_dir"]: r for r in report}}}
-    comment = stamp_comment() if stamp else None
     if result is not None:
-        warehouse.write(table_name, result, comment=comment, meta=meta)
+        warehouse.write(table_name, result, comment=stamp_comment() if stamp else None, meta=meta)
     else:
-        state = warehouse.state(table_name)
-        warehouse.adopt(
-            table_name,
-            state["location"],
-            StructType.fromJson(json.loads(state["schema"])),
-            comment=state.get("comment"),
-            meta=meta,
-        )
+        warehouse.annotate(table_name, comment=stamp_comment() if stamp else None, meta=meta)
 
 
 def _tables_and_sets(rep: Replication) -> dict[str, list[str]]:
@@ -170,6 +184,12 @@ def _tables_and_sets(rep: Replication) -> dict[str, list[str]]:
     return found
 
 
+def _start_run(warehouse: Warehouse) -> dict:
+    """Number and time of a new sync run, taken from the log of runs."""
+    entry = warehouse.adopt(RUNS, None, StructType([]))
+    return {"run_no": entry["version"], "run_at": entry["committed_at"]}
+
+
 def sync_landing_dir(
     spark: SparkSession,
     data_dir: str,
@@ -177,16 +197,42 @@ def sync_landing_dir(
     stamp: bool = True,
     count_rows: bool = False,
     after_table=None,
+    landed: list[str] | None = None,
 ) -> list[TableRun]:
-    """Sync every table with change files; one :class:`TableRun` per table."""
+    """Sync every table with change files; one :class:`TableRun` per table.
+
+    Several tables are synced at a time, and an error in one does not stop the
+    others; it is raised when all are done.  With ``after_table``, which is called
+    with each finished table and may stop the run, they go one after the other.
+    ``landed`` names the change sets that can be read yet (default: all).
+    """
     checkpoint_root(spark)
     rep = Replication(spark, data_dir)
-    runs = []
-    for table_name, sets in sorted(_tables_and_sets(rep).items()):
-        runs.append(sync_one_table(rep, warehouse, table_name, sets, stamp=stamp, count_rows=count_rows))
+    found = {name: [s for s in sets if landed is None or s in landed] for name, sets in sorted(_tables_and_sets(rep).items())}
+    found = {name: sets for name, sets in found.items() if sets}
+    # Read once, before the tables' threads need them.
+    rep.layouts, rep._empty_catalog_tables
+    mark = _start_run(warehouse)
+
+    def sync(table_name: str) -> TableRun:
+        run = sync_one_table(rep, warehouse, table_name, found[table_name], stamp=stamp, count_rows=count_rows, mark=mark)
         if after_table is not None:
             after_table(table_name)
-    return runs
+        return run
+
+    if after_table is not None:
+        return [sync(name) for name in found]
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(sync), name) for name in found]
+    return [run.result() for run in runs]
+
+
+def sync_history(warehouse: Warehouse) -> DataFrame:
+    """What every sync run did, from the records kept with the tables: ``run_no, run_at`` and the report's columns."""
+    logs = [*warehouse.names(), *[f"{UNSYNCED}/{name}" for name in fs.list_names(warehouse.spark, f"{warehouse.root}/{UNSYNCED}")]]
+    rows = [r for log in logs for r in warehouse.meta(log).get("handled", {}).values() if "run_no" in r]
+    timed = [(r["run_no"], datetime.fromisoformat(r["run_at"]).replace(tzinfo=None), *[r.get(c) for c in REPORT_COLUMNS]) for r in rows]
+    return warehouse.spark.createDataFrame(timed, HISTORY_SCHEMA)
 
 
 REPORT_COLUMNS = ["landing_dir", "table_name", "status", *merge.REPORT_ACTIONS]
@@ -220,6 +266,22 @@ def sync_landing_dir_once_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report_frame(spark, first)
 
 
+def sync_report_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of all sync runs when one starts each time that change sets are complete.
+
+    A set is complete when the last of its files has landed, so a late set is
+    applied by a later run, after sets with greater names.
+    """
+    warehouse = Warehouse(spark, f"{new_work_dir(spark, 'sync-history')}/warehouse")
+    files = Replication(spark, data_dir).landed_files()
+    complete = files.groupBy("landing_dir").agg(F.max("landed_at").alias("at")).groupBy("at").agg(F.collect_list("landing_dir").alias("sets"))
+    landed: list[str] = []
+    for arrival in complete.orderBy("at").collect():
+        landed += arrival.sets
+        sync_landing_dir(spark, data_dir, warehouse, landed=landed)
+    return sync_history(warehouse)
+
+
 class _Interrupted(Exception):
     pass
 
@@ -238,7 +300,7 @@ def resume_sync_after_failure_job(spark: SparkSession, data_dir: str, stop_after
         sync_landing_dir(spark, data_dir, warehouse, after_table=stop)
     except _Interrupted:
         pass
-    first = [dict(r) for name in done for log in (name, f"_unsynced/{name}") for r in warehouse.meta(log).get("handled", {}).values()]
+    first = [dict(r) for name in done for log in (name, f"{UNSYNCED}/{name}") for r in warehouse.meta(log).get("handled", {}).values()]
     second = sync_landing_dir(spark, data_dir, warehouse)
     return _report_rows(spark, first + [r for run in second for r in run.report])
 
@@ -263,7 +325,7 @@ def sync_warehouse_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
                 any(r["status"] == "failed" for r in run.report),
             )
         )
-    warehouse.adopt("_runs", None, StructType([]), meta={"elapsed_seconds": round(elapsed, 3)})
+    warehouse.annotate(RUNS, meta={"elapsed_seconds": round(elapsed, 3)})
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, sets_applied bigint, failed boolean")
 
 
@@ -276,7 +338,7 @@ def sync_table(spark: SparkSession, data_dir: str, warehouse: Warehouse, table_n
     rep = Replication(spark, data_dir, owner=owner, landing_area=landing_area)
     rep.layout(table_name)
     sets = _tables_and_sets(rep).get(table_name, [])
-    run = sync_one_table(rep, warehouse, table_name, sets, stamp=stamp)
+    run = sync_one_table(rep, warehouse, table_name, sets, stamp=stamp, mark=_start_run(warehouse))
     if run.error:
         LOG.warning("sync of %s stopped: %s", table_name, run.error)
     return run

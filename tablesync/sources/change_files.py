@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesync.functions.casts import cast_fails, lenient_cast, strict_cast
-from tablesync.functions.fields import change_file_fields, decode_records, field_at
+from tablesync.functions.fields import change_file_field, change_file_fields, decode_records, encode_text, field_at
 from tablesync.operators.dictionary import TableLayout
-from tablesync.sources.record_lines import join_lines, read_lines
+from tablesync.sources.record_lines import join_lines, read_lines, whole_file
 
 UPDATE_SUFFIX = "_Update.csv"
 DELETE_SUFFIX = "_Delete.csv"
@@ -110,27 +110,58 @@ def _without_shifts(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, r"\x1b\$[)*+][A-Z]", ""), r"\x0e[^\x0f]*+\x0f?", "x")
 
 
+def _names(file: Column) -> tuple[Column, Column]:
+    """Landing directory and name of a change file, by its path; folders may be named ``column=value``."""
+    parts = F.split(file, "/")
+    return tuple(F.regexp_replace(F.element_at(parts, i), "^(landing_dir|file_name)=", "") for i in (-2, -1))
+
+
 def list_change_files(spark: SparkSession, path: str) -> DataFrame:
     """``landing_dir, file_name, size_bytes`` of the change files in a landing area, without reading them."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length")
-    parts = F.split("path", "/")
-    listed = files.select(F.element_at(parts, -2).alias("landing_dir"), F.element_at(parts, -1).alias("file_name"), F.col("length").alias("size_bytes"))
+    landing_dir, file_name = _names(whole_file(F.col("path")))
+    listed = files.groupBy(landing_dir.alias("landing_dir"), file_name.alias("file_name")).agg(F.sum("length").alias("size_bytes"))
     return listed.where(file_kind(F.col("file_name")).isNotNull())
 
 
-def read_change_files(spark: SparkSession, path: str) -> DataFrame:
+def read_change_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Records of change files on disk as ``landing_dir, file_name, record_no, raw``.
 
-    ``path`` is a landing area: change-set directories holding change files.  A
-    record ends at a line end outside quotes; an empty line is a record too.
-    The charset uses seven bits, so lines can be split before they are decoded,
-    and large files are read in parallel.
+    ``path`` is a landing area: change-set directories holding change files, each
+    a plain file or a folder of parts.  A record ends at a line end outside
+    quotes; an empty line is a record too.  The charset uses seven bits, so lines
+    can be split before they are decoded, and large files are read in parallel.
     """
     lines = read_lines(spark, path, f"*{{{UPDATE_SUFFIX},{DELETE_SUFFIX}}}")
-    parts = F.split("file", "/")
-    return join_lines(lines, "\t", _without_shifts).select(
-        F.element_at(parts, -2).alias("landing_dir"),
-        F.element_at(parts, -1).alias("file_name"),
-        "record_no",
-        F.col("record").cast("binary").alias("raw"),
+    landing_dir, file_name = _names(F.col("file"))
+    records = join_lines(lines, "\t", _without_shifts).select(
+        landing_dir.alias("landing_dir"), file_name.alias("file_name"), "record_no", F.col("record").cast("binary").alias("raw")
     )
+    return records.where(file_kind(F.col("file_name")).isNotNull())
+
+
+def encode_record(columns: list[str], schema: StructType) -> Column:
+    """A row as the bytes of a change-file record: ``columns`` in that order, in the feed's dialect and charset.
+
+    A character that the charset lacks fails the query.
+    """
+    types = {f.name: f.dataType for f in schema.fields}
+    return encode_text(F.concat_ws("\t", *[change_file_field(F.col(c), types[c]) for c in columns]))
+
+
+def write_change_file(records: DataFrame, area: str, landing_dir: str, file_name: str) -> None:
+    """Write records (``raw``) as a new change file of a landing area: a folder of parts, written in parallel."""
+    records.select(F.col("raw").cast("string").alias("value")).write.mode("errorifexists").text(f"{area.rstrip('/')}/{landing_dir}/{file_name}")
+
+
+def copy_change_files(records: DataFrame, area: str, compression: str = "none") -> None:
+    """Write all ``records`` (landing_dir, file_name, record_no, raw) as change files of a landing area, in one job.
+
+    Tasks take ranges of records, so a very large file is written by many of
+    them; its parts, one after the other, hold its bytes, each record followed
+    by a line end.
+    """
+    order = ["landing_dir", "file_name", "record_no"]
+    dealt = records.repartitionByRange(*order).sortWithinPartitions(*order)
+    lines = dealt.select("landing_dir", "file_name", F.col("raw").cast("string").alias("value"))
+    lines.write.mode("errorifexists").partitionBy("landing_dir", "file_name").option("compression", compression).text(area)

@@ -1,4 +1,4 @@
-"""Delimited text at the edges: exports, bulk-load extracts and the change-file stage.
+"""Delimited text at the edges: exports and bulk-load extracts.
 
 Records may hold line ends inside quoted fields; files of any size are split
 at the line ends outside quotes (see :mod:`tablesync.sources.record_lines`).
@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesync.functions.casts import cast_fails, lenient_cast
 from tablesync.functions.export import export_line
-from tablesync.functions.fields import change_file_fields, field_at, load_file_fields
+from tablesync.functions.fields import field_at, load_file_fields
 from tablesync.sources.record_lines import join_lines, read_lines
 
 # Records per written file, so that compressed files, which are read by one task each, stay small.
@@ -73,6 +73,13 @@ def parse_load_records(records: DataFrame, schema: StructType, header: bool = Tr
     return parsed.withColumn("bad", wrong_count | bad_cast)
 
 
+def load_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
+    """Records that were split into ``fields`` as typed rows."""
+    return parsed.select(
+        *[lenient_cast(field_at(F.col("fields"), i + 1), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+    )
+
+
 def bulk_load(records: DataFrame, schema: StructType, header: bool = True) -> tuple[DataFrame, DataFrame]:
     """``(loaded rows, rejected files)``: a file with any bad record loads nothing.
 
@@ -83,16 +90,7 @@ def bulk_load(records: DataFrame, schema: StructType, header: bool = True) -> tu
         F.col("bad_records") > 0
     )
     good = parsed.join(rejected.select("file_name"), "file_name", "left_anti")
-    loaded = good.select(
-        *[lenient_cast(field_at(F.col("fields"), i + 1), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
-    )
-    return loaded, rejected.select("file_name", F.col("bad_records").cast("bigint"))
-
-
-def load_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Bulk-load comma-separated files under ``path``, rejecting files with a bad record."""
-    records = read_records(spark, path).withColumnRenamed("file", "file_name").select("file_name", "record_no", "record")
-    return bulk_load(records, schema, header)
+    return load_rows(good, schema), rejected.select("file_name", F.col("bad_records").cast("bigint"))
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -102,55 +100,3 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return records.select(
         *[field_at(fields, i + 1).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
     )
-
-
-# --- change-file stage ----------------------------------------------------
-
-
-def encode_change_field(field: Column) -> Column:
-    """One field in the change-file dialect: NULL as an empty field, quoting when needed."""
-    needs_quotes = (field == "") | (field == "\\N") | field.rlike('[\\t\\n\\r"]')
-    quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(field.isNull(), F.lit("")).when(needs_quotes, quoted).otherwise(field)
-
-
-def stage_feed(fields: DataFrame, stage_dir: str, table: str, kind: str) -> str:
-    """Put a gzip-compressed copy of one change file (``record_no, fields``) in the stage.
-
-    The copy becomes the current staged file of its table and kind: it is
-    written as the next numbered version inside ``<TABLE>_<Kind>.csv.gz`` and
-    readers take the latest complete version, so the previous copy is replaced
-    without deleting anything.  Records keep their order; a change file is one
-    gzip stream, read by one task.
-    """
-    from tablesync.sources import fs
-
-    folder = f"{stage_dir.rstrip('/')}/{table}_{kind.capitalize()}.csv.gz"
-    version = len([n for n in fs.list_names(fields.sparkSession, folder) if n.startswith("v")]) + 1
-    path = f"{folder}/v{version:06d}"
-    line = F.array_join(F.transform(F.col("fields"), encode_change_field), "\t")
-    (
-        fields.orderBy("record_no")
-        .select(line.alias("value"))
-        .coalesce(1)
-        .write.mode("errorifexists")
-        .option("compression", "gzip")
-        .text(path)
-    )
-    return folder
-
-
-def current_stage_file(spark: SparkSession, folder: str) -> str:
-    """The latest complete version of a staged file."""
-    from tablesync.sources import fs
-
-    versions = [n for n in fs.list_names(spark, folder) if n.startswith("v") and fs.exists(spark, f"{folder}/{n}/_SUCCESS")]
-    if not versions:
-        raise FileNotFoundError(f"nothing staged in {folder}")
-    return f"{folder}/{versions[-1]}"
-
-
-def read_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """``record_no, fields`` of the current version of a staged change file."""
-    records = read_records(spark, current_stage_file(spark, folder), sep="\t")
-    return records.select("record_no", change_file_fields(F.col("record")).alias("fields"))

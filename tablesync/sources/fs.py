@@ -7,6 +7,9 @@ local disk, HDFS and object stores.
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -38,22 +41,27 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
     """Create ``path`` holding ``text``; False if it already exists.
 
-    The text goes to a hidden sibling first and is renamed into place, so a
-    reader sees either no file or the whole file.
+    The text goes to a hidden sibling of its own first and is renamed into
+    place, which fails if the file is there, so a reader sees either no file or
+    the whole file, and of several writers one wins.
     """
     fs, jpath = _path(spark, path)
-    if fs.exists(jpath):
-        return False
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(jpath.getParent(), "_tmp-" + jpath.getName())
-    out = fs.create(tmp, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f"_tmp-{uuid.uuid4().hex}-{jpath.getName()}")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if not fs.rename(tmp, jpath):
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    no_overwriting = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        context.rename(fs.makeQualified(tmp), fs.makeQualified(jpath), no_overwriting)
+    except Py4JJavaError as error:
         fs.delete(tmp, False)
-        return False
+        if fs.exists(jpath):
+            return False
+        raise error
     return True
 
 

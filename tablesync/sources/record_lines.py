@@ -15,12 +15,26 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
-    """``file, block, at, value``: the lines of all text files below ``path`` whose names match the pattern ``names``."""
-    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", names).option("lineSep", "\n")
+# Files that Spark writes: the parts of one text, in order of their numbers.
+PARTS = "part-*"
+
+
+def whole_file(path: Column) -> Column:
+    """The file that a path belongs to: a folder of parts counts as one file."""
+    return F.regexp_replace(path, "/part-[^/]*$", "")
+
+
+def read_lines(spark: SparkSession, path: str | list[str], names: str = "*") -> DataFrame:
+    """``file, block, at, value``: the lines of all text files below ``path`` whose names match the pattern ``names``.
+
+    A folder of parts, as Spark writes them, is read as one file whatever its name.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"{{{names},{PARTS}}}").option("lineSep", "\n")
+    place = F.col("_metadata.file_path")
+    number = F.regexp_extract(place, "/part-([0-9]+)[^/]*$", 1).try_cast("int")
     return reader.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
+        whole_file(place).alias("file"),
+        F.struct(number.alias("part"), F.col("_metadata.file_name").alias("name"), F.col("_metadata.file_block_start").alias("start")).alias("block"),
         F.monotonically_increasing_id().alias("at"),
         "value",
     )

@@ -5,9 +5,10 @@ The landing area is read as a file stream of change records
 that something arrived: every complete change set that the table does not hold
 yet is then read whole and applied, in name order.  So a set may be spread over
 several source files and batches, and one that lands late is applied when it
-arrives.  The table is written after each set, and the names of all sets it
-holds are stored in the same log entry, so a batch replayed after a restart
-applies nothing twice.
+arrives.  Rows whose key no set of a batch names are written once per batch; each
+set then writes only the rows of the named keys, and a log entry puts both
+together.  It also holds the names of all sets applied, so a batch replayed after
+a restart applies nothing twice.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tablesync.operators import merge
 from tablesync.operators.dictionary import TableLayout
+from tablesync.session import settle
 from tablesync.sources import fs
 from tablesync.sources.change_files import bind_fields, parse_change_records
 from tablesync.sources.warehouse import Warehouse
@@ -48,16 +50,21 @@ def apply_pending(
     """Apply the complete change sets that the table does not hold yet; returns their names."""
     held = list(warehouse.meta(table_name).get(APPLIED_SETS, []))
     pending = [name for name in complete_sets(records, listing) if name not in held]
-    parsed = parse_change_records(records)
+    if not pending:
+        return []
+    target = warehouse.read(table_name)
+    schema, keys = target.schema, layout.keys
+    parsed = parse_change_records(records).where(F.col("landing_dir").isin(pending))
+    updates = settle(bind_fields(parsed.where(F.col("file_name") == f"{table_name}_Update.csv"), layout, schema, extra=["landing_dir"]))
+    deletes = settle(bind_fields(parsed.where(F.col("file_name") == f"{table_name}_Delete.csv"), layout, schema, keys_only=True, extra=["landing_dir"]))
+    named = settle(updates.select(*keys).union(deletes.select(*keys)).where(merge.key_not_null(keys)).distinct())
+    untouched = warehouse.write_folder(table_name, target.join(named, keys, "left_anti").select(*target.columns))
+    touched = settle(target.join(named, keys, "left_semi").select(*target.columns))
     for name in pending:
-        target = warehouse.read(table_name)
-        schema = target.schema
-        in_set = parsed.where(F.col("landing_dir") == name)
-        updates = bind_fields(in_set.where(F.col("file_name") == f"{table_name}_Update.csv"), layout, schema)
-        deletes = bind_fields(in_set.where(F.col("file_name") == f"{table_name}_Delete.csv"), layout, schema, keys_only=True)
+        own_updates, own_deletes = (rows.where(F.col("landing_dir") == name).drop("landing_dir") for rows in (updates, deletes))
+        touched = settle(merge.apply_changes(touched, own_updates, own_deletes, keys, layout.non_keys))
         held.append(name)
-        result = merge.apply_changes(target, updates, deletes, layout.keys, layout.non_keys)
-        warehouse.write(table_name, result, meta={APPLIED_SETS: held})
+        warehouse.write(table_name, touched, meta={APPLIED_SETS: held}, beside=[untouched])
         if on_set_applied is not None:
             on_set_applied(name)
     return pending

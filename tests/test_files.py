@@ -1,8 +1,6 @@
-"""Export dialect, bulk load with file rejection, the change-file stage and round trips."""
+"""Export dialect, bulk load with file rejection and round trips."""
 
 import datetime
-import os
-import tempfile
 
 from pyspark.sql import functions as F
 
@@ -34,19 +32,6 @@ def test_bulk_load_rejects_whole_files(spark):
     assert_same_rows(rejected.collect(), [("bad.csv", 1), ("wide.csv", 1), ("short.csv", 1)])
 
 
-def test_stage_replaces_and_keeps_bytes(spark):
-    stage = tempfile.mkdtemp(prefix="stage-")
-    first = spark.createDataFrame([(1, ["a", None])], "record_no bigint, fields array<string>")
-    # Made-up field values with tabs, quotes, newlines and Han characters.
-    second = spark.createDataFrame(
-        [(1, ["x\ty", 'q"q', None, "", "\\N"]), (2, ["line\nbreak", "中文"])], "record_no bigint, fields array<string>"
-    )
-    delimited.stage_feed(first, stage, "T", "update")
-    folder = delimited.stage_feed(second, stage, "T", "update")
-    back = delimited.read_stage(spark, folder).orderBy("record_no").collect()
-    assert [(r.record_no, r.fields) for r in back] == [(1, ["x\ty", 'q"q', None, "", "\\N"]), (2, ["line\nbreak", "中文"])]
-
-
 def test_export_round_trip_keeps_rows(spark, small_dir):
     source = spark.read.parquet(f"{small_dir}/student_src.parquet")
     expected = source.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if t == "string" else F.col(c) for c, t in source.dtypes])
