@@ -169,24 +169,32 @@ def _per_key(df: DataFrame, keys: list[str], non_keys: list[str], prefix: str) -
     )
 
 
+def _compared(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key of either side: number of rows (``s_n, t_n``) and their least and greatest hash (``s_low, s_high, t_low, t_high``).
+
+    Rows are compared by two 64-bit hashes, so only those and the keys are
+    shuffled, not whole rows.  Target columns are cast to the source's types, so
+    that equal values have equal hashes.
+    """
+    alike = target.where(key_not_null(keys)).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in source.schema.fields])
+    both = F.struct(row_hash(source.columns, 1), row_hash(source.columns, 2))
+
+    def per_key(side: DataFrame, prefix: str) -> DataFrame:
+        values = [F.count(F.lit(1)).alias(f"{prefix}_n"), F.min("_hash").alias(f"{prefix}_low"), F.max("_hash").alias(f"{prefix}_high")]
+        return side.select(*keys, both.alias("_hash")).groupBy(*keys).agg(*values)
+
+    return per_key(source, "s").join(per_key(alike, "t"), keys, "full")
+
+
 def outdated_keys(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
     """Keys with no NULL part that ``target`` must change to hold the rows of ``source``: ``keys.., in_source``.
 
     These are the keys of source rows that the target lacks or holds, in any of
     its rows, with another value (NULL equal to NULL), and the keys that only the
-    target has.  Only keys and two hashes of each row are shuffled.
+    target has.
     """
-    columns = source.columns
-    both = F.struct(row_hash(columns, 1), row_hash(columns, 2))
-
-    def per_key(side: DataFrame, name: str) -> DataFrame:
-        hashed = side.where(key_not_null(keys)).select(*keys, both.alias("_hash"))
-        return hashed.groupBy(*keys).agg(F.min("_hash").alias(f"_{name}_low"), F.max("_hash").alias(f"_{name}_high"))
-
-    joined = per_key(source, "s").join(per_key(target.select(*columns), "t"), keys, "full")
-    same = F.col("_s_low").eqNullSafe(F.col("_t_low")) & F.col("_s_high").eqNullSafe(F.col("_t_high"))
-    one_value = F.col("_s_low").eqNullSafe(F.col("_s_high"))
-    return joined.where(~(same & one_value)).select(*keys, F.col("_s_low").isNotNull().alias("in_source"))
+    same = reduce(lambda a, b: a & b, [F.col("s_low").eqNullSafe(F.col(c)) for c in ("s_high", "t_low", "t_high")])
+    return _compared(source.where(key_not_null(keys)), target, keys).where(~same).select(*keys, F.col("s_n").isNotNull().alias("in_source"))
 
 
 def row_level_diff(source: DataFrame, target: DataFrame, keys: list[str], key_filter: Column | None = None) -> DataFrame:
@@ -196,25 +204,15 @@ def row_level_diff(source: DataFrame, target: DataFrame, keys: list[str], key_fi
     'missing' (no warehouse row), 'extra' (no source row), 'changed'.
     Warehouse rows with a NULL key part are left out.
     """
-    non_keys = [c for c in source.columns if c not in keys]
-    src = source if key_filter is None else source.where(key_filter)
-    tgt = target.where(key_not_null(keys))
-    tgt = tgt if key_filter is None else tgt.where(key_filter)
-    joined = _per_key(src, keys, non_keys, "s_").join(_per_key(tgt, keys, non_keys, "t_"), keys, "full")
-    differs = reduce(
-        lambda a, b: a | b,
-        [~F.col(f"s_row.{c}").eqNullSafe(F.col(f"t_row.{c}")) for c in non_keys],
-        F.coalesce(F.col("s_n"), F.lit(0)) != 1,
-    )
+    sides = (source, target) if key_filter is None else (source.where(key_filter), target.where(key_filter))
     status = (
         F.when(F.col("t_n") >= 2, F.lit("repeated"))
         .when(F.col("t_n").isNull(), F.lit("missing"))
         .when(F.col("s_n").isNull(), F.lit("extra"))
-        .when(differs, F.lit("changed"))
-    )
-    return joined.select(*keys, status.alias("status"), F.col("s_n").isNotNull().alias("_in_source")).where(
-        F.col("status").isNotNull()
+        .when((F.col("s_n") != 1) | (F.col("s_low") != F.col("t_low")), F.lit("changed"))
     )
+    compared = _compared(*sides, keys).select(*keys, status.alias("status"), F.col("s_n").isNotNull().alias("_in_source"))
+    return compared.where(F.col("status").isNotNull())
 
 
 def column_level_diff(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
