@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -202,13 +203,38 @@ two&nbsp;three<br>four<p>Fi<i>v</i>e &lt;6&gt;</p><form>Mail <input></form><div
 <section class="comments"><p>First!</p></section><ul><li>a<li>b</ul></article><footer>&copy; me</footer><!-- <p>no</p> --></body>"""
 
 
-def test_main_text_of_pages(spark):
-    rows = [(i, f"https://a.example.org/{i}", PAGE.replace("One", f"One{i}").replace("<li>b", f"<li>b{i}")) for i in range(30)]
-    rows += [(100, None, None), (101, "no url", ""), (102, "http://b.example.org", "<p>Bare <div>text"), (103, "http://b.example.org", "a < b & c <p title='>")]
-    found = {r.page_id: r for r in html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found[7].text.split("\n") == ["One7 two three four", "Five <6>", "a", "b7"] or found[7].text.split("\n") == ["Head & line", "One7 two three four", "Five <6>", "a", "b7"]
-    assert [found[i].text for i in (100, 101, 102, 103)] == ["", "", "Bare\ntext", "a < b & c <p title='>"]
+def texts_of(spark, rows):
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r for r in html_extraction.extract_text(pages).collect()}
     assert all(r.n_chars == len(r.text) for r in found.values())
+    return {i: r.text for i, r in found.items()}
+
+
+@pytest.mark.parametrize("n_pages", [1, 10, 40])
+def test_main_text_of_pages(spark, n_pages):
+    rows = [(i, f"https://a.example.org/{i}", PAGE.replace("One", f"One{i}").replace("<li>b", f"<li>b{i}")) for i in range(n_pages)]
+    rows += [(100, None, None), (101, "no url", ""), (102, "http://b.example.org", "<p>Bare <div>text"), (103, "http://b.example.org", "a < b & c <p title='>")]
+    found = texts_of(spark, rows)
+    # One page cannot show that the box in the article says the same everywhere.
+    box = ["Follow us"] if n_pages == 1 else []
+    assert all(found[i].split("\n") == ["Head & line", f"One{i} two three four", "Five <6>", *box, "a", f"b{i}"] for i in range(n_pages))
+    assert [found[i] for i in (100, 101, 102, 103)] == ["", "", "Bare\ntext", "a < b & c <p title='>"]
+
+
+def test_what_all_pages_of_a_host_repeat_is_removed_where_no_article_is_marked(spark):
+    # Invented pages whose tags and names say nothing.
+    html = "<body><p>Always here<div class=x1><div>All rights</div><h2>Summary</h2><p>Text {0}</div><table><td>Same table</table><div class=y><p>Legal</div>"
+    rows = [(i, f"https://c.example.org/{i}", html.format(i)) for i in range(40)] + [(50, "https://d.example.org/", html.format(50))]
+    found = texts_of(spark, rows)
+    assert [found[i] for i in range(40)] == [f"Always here\nSummary\nText {i}" for i in range(40)]
+    assert found[50] == "Always here\nAll rights\nSummary\nText 50\nSame table\nLegal"
+
+
+@pytest.mark.parametrize("piece", ["a <b c ", "</", "<a '", "<a \"' ", "<div>x", "<ul></div>", "<!", "<script ", "&amp"])
+def test_long_broken_pages_take_little_time(piece):
+    started = time.monotonic()
+    html_extraction.page_blocks(piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - started < 20
 
 
 @pytest.fixture(scope="module")
