@@ -54,3 +54,16 @@ def space_words(text: Column) -> Column:
 def ascii_lower(text: Column) -> Column:
     """A text with only the letters A to Z lower-cased."""
     return F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())
+
+
+def packed(docs: DataFrame, **keys: Column) -> DataFrame:
+    """Rows as one column ``row`` beside ``keys``, so that joins and further columns cannot clash with theirs.
+
+    ``select("row.*")`` gives them back.
+    """
+    return docs.select(F.struct("*").alias("row"), *[key.alias(name) for name, key in keys.items()])
+
+
+def without(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns kept, whose ``key`` is not in ``dropped``, a settled table of distinct 64-bit keys."""
+    return packed(docs, key=key).join(measured(dropped.toDF("key"), 16), "key", "left_anti").select("row.*")

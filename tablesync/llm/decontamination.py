@@ -1,12 +1,12 @@
 """Benchmark decontamination by winnowed word fingerprints.
 
 Every window of ``span - GRAM + 1`` neighbouring word k-grams contributes its
-smallest hash (the last one on ties), in documents and in benchmark items
-alike.  Two texts that share ``span`` words in a row share such a window and so
-pick the same k-gram at the same place in it: joining the fingerprints finds
-every shared span, together with how far the two texts are shifted against
-each other.  Each hit is then extended by comparing the words themselves, so
-hash collisions never reach the result.
+smallest hash, in documents and in benchmark items alike.  Two texts that share
+``span`` words in a row share such a window and so pick the same hash: joining the
+fingerprints finds every document with a shared span.  Each hit is then extended:
+all windows of the document are looked up among the items' windows, once each and
+by their words, so hash collisions never reach the result and repetitive texts
+take no longer than others of their length.
 """
 
 from __future__ import annotations
@@ -14,14 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.common import ascii_lower, let, measured, row_key, settle
+from tablesync.llm.common import ascii_lower, let, measured, row_key, settle, without
 
 SPAN = 10
 GRAM = 5
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# The low bits of a packed fingerprint hold the position, which no text that fits a string exceeds.
-POSITION_BITS = 30
-POSITION_MASK = (1 << POSITION_BITS) - 1
 
 
 def content_words(text: Column) -> Column:
@@ -30,57 +27,28 @@ def content_words(text: Column) -> Column:
 
 
 def gram_hashes(words: Column, size: int) -> Column:
-    """Hashes of all runs of ``size`` words, packed above the complement of their position."""
-
-    def packed(i: Column) -> Column:
-        high = F.xxhash64(F.slice(words, i, size)).bitwiseAND(F.lit(~POSITION_MASK))
-        return high.bitwiseOR(F.lit(POSITION_MASK) - i + 1)
-
-    return F.when(F.size(words) >= size, F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), packed)).otherwise(
-        F.array().cast("array<bigint>")
-    )
+    """Hashes of all runs of ``size`` words; none if there are fewer."""
+    runs = F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.xxhash64(F.slice(words, i, size)))
+    return F.when(F.size(words) >= size, runs).otherwise(F.array().cast("array<bigint>"))
 
 
 def winnow(words: Column, span: int = SPAN, gram: int = GRAM) -> Column:
-    """The smallest k-gram of each window of neighbouring k-grams, packed with its position."""
+    """The smallest k-gram hash of each window of neighbouring k-grams, each once."""
     width = span - gram + 1
     return let(
         gram_hashes(words, gram),
         lambda grams: F.when(
             F.size(grams) >= width,
-            F.array_distinct(
-                F.transform(F.sequence(F.lit(1), F.size(grams) - width + 1), lambda i: F.array_min(F.slice(grams, i, width)))
-            ),
+            F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(grams) - width + 1), lambda i: F.array_min(F.slice(grams, i, width)))),
         ).otherwise(F.array().cast("array<bigint>")),
     )
 
 
-def _unpacked(df: DataFrame, keep: list[str], place: str) -> DataFrame:
-    """One row per fingerprint: its hash ``f`` and its position ``place``."""
-    return df.select(
-        *keep,
-        F.col("packed").bitwiseAND(F.lit(~POSITION_MASK)).alias("f"),
-        (F.lit(POSITION_MASK) - F.col("packed").bitwiseAND(F.lit(POSITION_MASK))).cast("int").alias(place),
-    )
-
-
-def _shared_places(texts: DataFrame, items: DataFrame, span: int, gram: int) -> DataFrame:
-    """Documents and items with a common fingerprint, and the shift between the two places."""
-    wide = items.where(F.size("item_words") >= span)
-    prints = _unpacked(wide.select("item", F.explode(winnow(F.col("item_words"), span, gram)).alias("packed")), ["item"], "q")
-    found = _unpacked(texts.select("key", F.explode(let(content_words(F.col("text")), lambda words: winnow(words, span, gram))).alias("packed")), ["key"], "p")
-    hits = [found.join(measured(settle(prints), 40), "f").select("key", "item", (F.col("p") - F.col("q")).alias("shift"))]
-    # An item shorter than a span is a single window, looked up among all runs of its own length.
-    short = items.where(F.size("item_words") < span)
-    for (length,) in short.select(F.size("item_words")).distinct().collect():
-        own = short.where(F.size("item_words") == length)
-        prints = _unpacked(own.select("item", F.explode(gram_hashes(F.col("item_words"), length)).alias("packed")), ["item"], "q")
-        found = _unpacked(texts.select("key", F.explode(let(content_words(F.col("text")), lambda words: gram_hashes(words, length))).alias("packed")), ["key"], "p")
-        hits.append(found.join(measured(settle(prints), 40), "f").select("key", "item", (F.col("p") - F.col("q")).alias("shift")))
-    union = hits[0]
-    for more in hits[1:]:
-        union = union.union(more)
-    return union.distinct()
+def _windows(rows: DataFrame, keep: str, words: str, size: Column) -> DataFrame:
+    """Each run of ``size`` words of each row, as text with blanks between: ``keep, start, window``."""
+    starts = rows.select(keep, words, size.alias("size")).where(F.size(words) >= F.col("size"))
+    placed = starts.select(keep, words, "size", F.explode(F.sequence(F.lit(0), F.size(words) - F.col("size"))).alias("start"))
+    return placed.select(keep, "start", F.array_join(F.slice(words, F.col("start") + 1, F.col("size")), " ").alias("window"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, span: int = SPAN, gram: int = GRAM) -> DataFrame:
@@ -91,38 +59,32 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, span: int = SPAN,
     consecutive words of an item, or all words of a shorter item; ``items``
     lists the ids of those items.  Null and wordless texts, on either side,
     share nothing; repeated documents give one row; repeated item ids count as
-    one item.
+    one item.  Time grows with the length of a text, also of one that repeats a
+    few words without end.
     """
     texts = docs.select(row_key("doc_id", "text").alias("key"), F.col("text"))
-    items = settle(
-        benchmark.select(F.col("item_id").alias("item_id"), content_words(F.col("text")).alias("item_words"))
-        .where(F.size("item_words") > 0)
-        .distinct()
-        .select(F.xxhash64("item_id", "item_words").alias("item"), "item_id", "item_words")
-    )
-    hits = settle(_shared_places(texts, items, span, gram))
-    hit_texts = texts.join(measured(settle(hits.select("key").distinct()), 16), "key", "left_semi").dropDuplicates(["key"])
-    words = hit_texts.select("key", content_words(F.col("text")).alias("words"))
-    length = F.least(F.lit(span), F.size("item_words"))
-    matching = F.filter(
-        F.sequence(F.lit(0), F.size("item_words") - length),
-        lambda t: (t + F.col("shift") >= 0)
-        & (t + F.col("shift") + length <= F.size("words"))
-        & (F.slice("item_words", t + 1, length) == F.slice("words", F.greatest(t + F.col("shift"), F.lit(0)) + 1, length)),
-    )
-    extended = (
-        words.join(measured(hits, 32), "key")
-        .join(items, "item")
-        .select("key", "item_id", length.alias("length"), (matching).alias("at"), "shift")
-        .where(F.size("at") > 0)
-        .select(
-            "key",
-            "item_id",
-            F.transform("at", lambda t: F.struct((t + F.col("shift")).alias("start"), (t + F.col("shift") + F.col("length")).alias("end"))).alias("spans"),
-        )
-    )
+    items = settle(benchmark.select("item_id", content_words(F.col("text")).alias("item_words")).where(F.size("item_words") > 0).distinct())
+    # An item shorter than a span is a single window, looked up among all runs of its own length.
+    size = F.least(F.lit(span), F.size("item_words"))
+    lengths = sorted(r[0] for r in items.select(size).distinct().collect())
+    own = F.when(size < span, F.array(F.xxhash64("item_words"))).otherwise(winnow(F.col("item_words"), span, gram))
+    prints = settle(items.select(F.explode(own).alias("print")).distinct())
+
+    def fingerprints(words: Column) -> Column:
+        return F.concat(winnow(words, span, gram), *[gram_hashes(words, n) for n in lengths if n < span])
+
+    found = texts.select("key", F.explode(let(content_words(F.col("text")), fingerprints)).alias("print"))
+    hits = settle(found.join(measured(prints, 16), "print", "left_semi").select("key").distinct())
+
+    parts = _windows(items, "item_id", "item_words", size).groupBy("window").agg(F.collect_set("item_id").alias("holders"))
+    windows = measured(settle(parts), 64 + F.length("window") + 8 * F.size("holders"))
+    words = texts.join(measured(hits, 16), "key", "left_semi").dropDuplicates(["key"]).select("key", content_words(F.col("text")).alias("words"))
+    sized = words.select("key", "words", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("length"))
+    extended = _windows(sized, "key", "words", F.col("length")).join(windows, "window")
+    end = F.col("start") + F.size(F.split("window", " "))
     return extended.groupBy("key").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"), F.collect_set("item_id").alias("items")
+        F.array_sort(F.collect_set(F.struct("start", end.alias("end")))).alias("spans"),
+        F.array_distinct(F.flatten(F.collect_set("holders"))).alias("items"),
     )
 
 
@@ -161,5 +123,4 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, all columns kept, that contain no benchmark window."""
-    found = measured(settle(find_contamination(docs, benchmark).select(F.col("key").alias("_contaminated"))), 16)
-    return docs.join(found, row_key("doc_id", "text") == F.col("_contaminated"), "left_anti")
+    return without(docs, row_key("doc_id", "text"), settle(find_contamination(docs, benchmark).select("key")))

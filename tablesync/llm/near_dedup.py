@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.common import measured, settle
+from tablesync.llm.common import measured, settle, without
 from tablesync.llm.components import connected_components
 from tablesync.llm.word_hashes import hash_words, mix, run_hashes
 
@@ -249,5 +249,4 @@ def duplicate_report(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents, all columns kept, without those that have a near duplicate with a smaller id."""
     groups = near_duplicates(docs)
-    dropped = measured(settle(groups.where("doc_id != component_id").select(F.col("doc_id").alias("_near_copy"))), 16)
-    return docs.join(dropped, F.col("doc_id") == F.col("_near_copy"), "left_anti")
+    return without(docs, F.col("doc_id"), settle(groups.where("doc_id != component_id").select("doc_id")))

@@ -6,7 +6,9 @@ weights reach a target entropy, or that no source is repeated more often than a
 limit allows.  The weights become word budgets, the smallest total for which
 every document is read at least once, and each budget is filled with whole
 passes over the source and a part of one more.  A pass runs through the
-source's blocks of documents in an order of its own.
+source's blocks of documents in an order of its own, and the documents of a block
+are spread over its stretch of the mix, so that a large source's blocks, however
+big, never lie in the mix as one piece.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablesync.llm.common import measured, settle, space_words
+from tablesync.llm.common import measured, packed, settle, space_words
 
 BLOCKS = 256
 MAX_REPEATS = 2.0
@@ -88,7 +90,9 @@ def mixing_plan(docs: DataFrame, max_repeats: float, target_entropy: float | Non
     placed = passes.withColumn("before", F.coalesce(before, F.lit(0.0)) + F.col("pass") * F.col("source_words"))
     budget = F.col("source_words") * F.col("repeats")
     # The last pass stops at the block in which the budget ends.
-    read = placed.where(F.col("before") < budget).select("origin", "block", F.struct(F.col("pass"), (F.col("before") / budget).alias("position")).alias("read"))
+    width = F.least("words", budget - F.col("before")) / budget
+    stretch = F.struct(F.col("pass"), (F.col("before") / budget).alias("position"), width.alias("width"))
+    read = placed.where(F.col("before") < budget).select("origin", "block", stretch.alias("read"))
     return read.groupBy("origin", "block").agg(F.sort_array(F.collect_list("read")).alias("reads"))
 
 
@@ -105,9 +109,11 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, target_entrop
     a null or empty text, which counts as a single word.  Columns of these
     names are replaced.
     """
-    plan = measured(settle(mixing_plan(docs, max_repeats, target_entropy).toDF("_mix_origin", "_mix_block", "_mix_reads")), 128)
-    joined = docs.join(plan, (source_of() == F.col("_mix_origin")) & (_block() == F.col("_mix_block")))
-    kept = [F.col(c) for c in docs.columns if c not in ("mix_pass", "mix_position")]
-    return joined.select(*kept, F.explode("_mix_reads").alias("_mix_read")).select(
-        *kept, F.col("_mix_read.pass").alias("mix_pass"), F.col("_mix_read.position").alias("mix_position")
-    )
+    plan = measured(settle(mixing_plan(docs, max_repeats, target_entropy)), 128)
+    document = F.xxhash64("doc_id", "text")
+    joined = packed(docs, origin=source_of(), block=_block(), document=document).join(plan, ["origin", "block"])
+    read = joined.select("row", "document", F.explode("reads").alias("read"))
+    # Where in its block's stretch a document is read, anew in each pass; below 1.
+    within = F.pmod(F.xxhash64("document", "read.pass"), F.lit(1 << 30)) / float(1 << 30)
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("mix_pass", "mix_position")]
+    return read.select(*kept, F.col("read.pass").alias("mix_pass"), (F.col("read.position") + within * F.col("read.width")).alias("mix_position"))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.llm.common import measured, row_key, settle
+from tablesync.llm.common import measured, packed, row_key, settle
 from tablesync.llm.word_hashes import hash_words, run_hashes
 
 BLOCK = 7
@@ -278,11 +278,12 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     found = settle(find_repeats(docs))
     rows = docs.select("text", row_key("doc_id", "text").alias("key"))
     hit = rows.join(measured(found, 32 + 4 * F.size("spans")), "key").select("key", "text", "spans").dropDuplicates(["key"])
-    cut = hit.mapInArrow(_cut, "key long, cut_text string").select(F.col("key").alias("_repeat_key"), F.col("cut_text").alias("_cut_text"))
-    joined = docs.join(cut, row_key("doc_id", "text") == F.col("_repeat_key"), "left")
-    shortened = F.col("_repeat_key").isNotNull() & (F.col("_cut_text") != F.col("text"))
-    columns = {"text": F.when(shortened, F.col("_cut_text")).otherwise(F.col("text"))}
+    cut = hit.mapInArrow(_cut, "key long, cut_text string")
+    joined = packed(docs, key=row_key("doc_id", "text"), text=F.col("text")).join(cut, "key", "left")
+    shortened = F.coalesce(F.col("cut_text") != F.col("text"), F.lit(False))
+    emptied = shortened & (F.trim(F.translate("cut_text", "\t\n\x0b\x0c\r", " ")) == "")
+    columns = {c: F.col("row")[c] for c in docs.columns}
+    columns["text"] = F.when(shortened, F.col("cut_text")).otherwise(F.col("text"))
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(shortened, F.length("_cut_text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    emptied = shortened & (F.trim(F.translate("_cut_text", "\t\n\x0b\x0c\r", " ")) == "")
-    return joined.where(~F.coalesce(emptied, F.lit(False))).select(*[columns[c].alias(c) if c in columns else F.col(c) for c in docs.columns])
+        columns["n_chars"] = F.when(shortened, F.length("cut_text").cast(docs.schema["n_chars"].dataType)).otherwise(columns["n_chars"])
+    return joined.where(~emptied).select(*[column.alias(c) for c, column in columns.items()])

@@ -1,17 +1,23 @@
 """Token counts of texts of any length.
 
-A long text is encoded chunk by chunk.  Where two chunks meet, both sides are
-encoded with an overlap, and they are spliced at a place where both encodings
-start a token at the edge of a word.  Tokenizers split a text at word edges
-before they merge anything, so nothing on one side of such a place can change
-the tokens on the other.  If the overlap holds no such place, it is widened.
+A long text is encoded in overlapping chunks, with the place of every token.
+Neighbouring chunks are spliced at a place in their overlap where both start a
+token at the edge of a word, and each chunk's tokens are counted from splice to
+splice.  Tokenizers split a text at word edges before they merge anything, so
+nothing on one side of such a place can change the tokens on the other.  If an
+overlap holds no such place, it is widened.
+
+Short texts are encoded whole; where the tokenizer never joins words, the token
+numbers of words are remembered and added up instead.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +30,14 @@ REMEMBERED_WORDS = 400_000
 _CONTROL_SPACE = re.compile("[\x1c-\x1f]")
 
 
+def _characters(text: str, places: list[int]) -> list[int]:
+    """Places in a text's UTF-8 bytes as places among its characters."""
+    if text.isascii():
+        return places
+    starts = (np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80
+    return (np.append(0, np.cumsum(starts))[places]).tolist()
+
+
 class TokenCounter:
     """Counts tokens, without begin, end or padding tokens, with the library that the file belongs to.
 
@@ -34,8 +48,8 @@ class TokenCounter:
     def __init__(self, name: str, content: bytes, chunk: int = CHUNK, overlap: int = OVERLAP):
         self.chunk, self.overlap = chunk, overlap
         self.words: dict[str, int] = {}
-        # Set for libraries that put a blank before every text: a cut then replaces a blank.
-        self.adds_blank = 0
+        # Whether a word's first token takes in the blank before it.
+        self.blank_starts_word = False
         if name.endswith(".json"):
             from tokenizers import Tokenizer
 
@@ -50,58 +64,53 @@ class TokenCounter:
             from sentencepiece import SentencePieceProcessor
 
             model = SentencePieceProcessor(model_proto=content)
-            self.encode = lambda text: [p.begin for p in model.encode(text, return_type="proto").pieces]
+            self.encode = lambda text: _characters(text, [p.begin for p in model.encode(text, return_type="proto").pieces])
             self.count_all = lambda texts: [len(x) for x in model.encode(texts, num_threads=1)]
             self.words_apart = False
-            self.adds_blank = int(self.count_all(["a b"]) == [sum(self.count_all(["a", "b"]))])
+            self.blank_starts_word = True
         else:
             raise ValueError(f"{name}: expected a .json or .model file")
 
-    def splice(self, text: str, at: int) -> int:
-        """A place at or before ``at`` where the text can be cut without changing its tokens; 0 if there is none."""
-        overlap = self.overlap
-        while True:
-            begin, middle, end = max(0, at - 2 * overlap), max(0, at - overlap), min(len(text), at + overlap)
-            left = {begin + s for s in self.encode(text[begin:at])}
-            common = sorted(left.intersection(middle + s for s in self.encode(text[middle:end])), reverse=True)
-            for place in common:
-                if middle < place < at - 1 and self._at_word_edge(text, place):
-                    return place
-            if middle == 0:
-                return 0
-            overlap *= 2
-
     def _at_word_edge(self, text: str, place: int) -> bool:
         before, here, after = map(str.isspace, text[place - 1 : place + 2])
-        return (not before and text[place] == " " and not after) if self.adds_blank else before != here
-
-    def parts(self, text: str) -> Iterator[str]:
-        """The text in pieces whose token numbers add up to its own."""
-        begin, size = 0, self.chunk
-        while len(text) - begin > size:
-            place = self.splice(text[begin : begin + size + self.chunk], size)
+        return (not before and text[place] == " " and not after) if self.blank_starts_word else before != here
+
+    def count_long(self, text: str) -> int:
+        """The number of tokens of a text that is encoded in overlapping chunks."""
+        total, counted = 0, 0
+        begin, end, overlap = 0, self.chunk, self.overlap
+        left = self.encode(text[:end])
+        while end < len(text):
+            start, reach = max(begin, end - overlap), end + self.chunk
+            right = [start + s for s in self.encode(text[start:reach])]
+            # The last character of a chunk may belong to a word that goes on.
+            common = {s for s in left if start < s < end - 1 and s > counted}.intersection(right)
+            place = max((s for s in common if self._at_word_edge(text, s)), default=0)
             if place:
-                yield text[begin : begin + place]
-                begin, size = begin + place + self.adds_blank, self.chunk
+                total += bisect_left(left, place) - bisect_left(left, counted)
+                counted, begin, end, overlap, left = place, start, reach, self.overlap, right
+            elif start > begin:
+                overlap *= 2
             else:
-                size *= 2
-        yield text[begin:]
+                end += end - begin
+                left = [begin + s for s in self.encode(text[begin:end])]
+        return total + len(left) - bisect_left(left, counted)
 
     def count(self, texts: list[str]) -> list[int]:
         """The number of tokens of each text."""
-        pieces = [(i, part) for i, text in enumerate(texts) for part in self.parts(text)]
-        totals = [0] * len(texts)
-        plain = [(i, p) for i, p in pieces if not self.words_apart or _CONTROL_SPACE.search(p)]
-        for (i, _), n in zip(plain, self.count_all([p for _, p in plain])):
-            totals[i] += n
+        totals = [self.count_long(t) if len(t) > self.chunk else 0 for t in texts]
+        short = [(i, t) for i, t in enumerate(texts) if len(t) <= self.chunk]
+        plain = [(i, t) for i, t in short if not self.words_apart or _CONTROL_SPACE.search(t)]
+        for (i, _), n in zip(plain, self.count_all([t for _, t in plain])):
+            totals[i] = n
         if self.words_apart:
-            split = [(i, p.split()) for i, p in pieces if not _CONTROL_SPACE.search(p)]
+            split = [(i, t.split()) for i, t in short if not _CONTROL_SPACE.search(t)]
             if len(self.words) > REMEMBERED_WORDS:
                 self.words.clear()
             fresh = list({w for _, words in split for w in words if w not in self.words})
             self.words.update(zip(fresh, self.count_all(fresh)))
             for i, words in split:
-                totals[i] += sum(map(self.words.__getitem__, words))
+                totals[i] = sum(map(self.words.__getitem__, words))
         return totals
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.common import measured, row_key, settle
+from tablesync.llm.common import row_key, settle, without
 from tablesync.llm.labelled import SAMPLE, fit_logistic, labelled_sample, sigmoid
 
 REJECT = 0.7
@@ -216,5 +216,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = REJECT) -> DataFrame:
     """The documents, all columns kept, whose score is below ``limit``."""
-    toxic = settle(score_toxicity(docs, model).where(F.col("score") >= limit).select(F.col("key").alias("_toxic")).distinct())
-    return docs.join(measured(toxic, 16), row_key("doc_id", "text") == F.col("_toxic"), "left_anti")
+    toxic = settle(score_toxicity(docs, model).where(F.col("score") >= limit).select("key").distinct())
+    return without(docs, row_key("doc_id", "text"), toxic)

@@ -13,7 +13,7 @@ from tablesync.llm import chat_format, common, decontamination, host_rules, html
 from tests.llm import brute_force
 
 # Columns named like those that operators use inside.
-CLASHING = ["key", "words", "kept", "score", "label", "spans", "packed", "host", "n_words", "mix_pass"]
+CLASHING = ["key", "words", "kept", "score", "label", "spans", "packed", "host", "n_words", "mix_pass", "row", "cut_text", "origin", "block", "read", "document", "_toxic", "_near_copy"]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} string" for c in CLASHING)
 
 
@@ -65,6 +65,17 @@ def test_contamination(docs, texts, items):
     assert rows_of(found, *found.columns) == sorted(brute_force.contamination(texts, rows))
 
 
+def test_repetitive_texts_against_repetitive_items(spark):
+    # Made-up texts of one or two words without end.
+    rows = [(1, "la " * 1_000_000), (2, "la " * 9), (3, "la li " * 3000 + "lo"), (4, "li la " * 5), (5, "lo " * 12)]
+    benchmark = [(7, "la " * 60), (8, "LA li " * 30), (9, "lo lo lo"), (10, "lu " * 20)]
+    started = time.monotonic()
+    found = decontamination.contamination_report(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(benchmark, "item_id long, text string"))
+    result = {r.doc_id: (r.n_words, r.n_hit, r.n_items) for r in found.collect()}
+    assert result == {1: (1_000_000, 1_000_000, 1), 2: (9, 0, 0), 3: (6001, 6000, 1), 4: (10, 10, 1), 5: (12, 12, 1)}
+    assert time.monotonic() - started < 60
+
+
 def test_near_duplicates(docs, texts):
     found = near_dedup.duplicate_report(docs)
     assert rows_of(found, *found.columns) == sorted(brute_force.near_duplicates(texts))
@@ -170,13 +181,14 @@ def test_token_counts_equal_the_library(docs, texts):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
-def test_spliced_chunks_have_the_tokens_of_the_whole(name):
+@pytest.mark.parametrize("chunk, overlap", [(100, 8), (37, 2), (1000, 1)])
+def test_spliced_chunks_have_the_tokens_of_the_whole(name, chunk, overlap):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         content = file.read()
-    whole, chunked = (token_counts.TokenCounter(name, content, chunk, 8) for chunk in (1 << 30, 100))
+    counter = token_counts.TokenCounter(name, content, chunk, overlap)
     rng = random.Random(4)
-    texts = [sentence(rng, 200), "  a\n\n b   c " * 60, "word" * 300, "x <|endoftext|> y " * 40, "It's 12345 o'clock, isn't it? " * 30]
-    assert chunked.count(texts) == whole.count(texts)
+    texts = [sentence(rng, 200), "  a\n\n b   c " * 60, "word" * 300, "x <|endoftext|> y " * 40, "It's 12345 o'clock, isn't it? " * 30, " " * 500 + "é中" * 200, "a\x1cb " * 90]
+    assert [counter.count_long(t) for t in texts] == counter.count_all(texts)
 
 
 def test_chat_round_trip(spark):
