@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from tablesync.llm.labelled import SAMPLE, fit_logistic, labelled_sample, sigmoid
 
-# Preference pairs that each document of the rarer label takes part in, and all pairs at most.
+# Preference pairs that each document of the more frequent label takes part in.
 PAIRS_EACH = 20
-MOST_PAIRS = 60_000
 
 _SYMBOLS = re.compile(r"[#*$%&|<>~^=_\\{}@+]")
 _MARKS = re.compile(r"[!?]")
@@ -89,8 +88,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", size
     if not len(good) or not len(poor):
         return QualityModel((0.0,) * len(FEATURES), 0.0, 0.0)
     random = np.random.default_rng(11)
-    n = min(MOST_PAIRS, PAIRS_EACH * max(len(good), len(poor)))
-    better = good[random.integers(0, len(good), n)] - poor[random.integers(0, len(poor), n)]
+    n = PAIRS_EACH * max(len(good), len(poor))
+    # Each side's documents come up equally often, in an order of their own.
+    better = good[random.permutation(n) % len(good)] - poor[random.permutation(n) % len(poor)]
     # Half of the pairs are turned round, so that both outcomes occur.
     turned = np.where(np.arange(n) % 2 == 0, 1.0, -1.0)
     weights = fit_logistic(better * turned[:, None], (turned > 0).astype(float), penalty=1.0, intercept=False)

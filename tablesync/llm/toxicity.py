@@ -1,13 +1,17 @@
 """Toxicity scores from a weighted pattern grammar.
 
 Small finite-state transducers each rewrite one kind of evidence in a clause:
-an insult or threat near a target becomes an aimed one, after a negation a
-denied one, in reported speech a quoted one.  Composed, they read a clause in a
-single pass and give the weight of what it says, so that words are judged by
-the clause they stand in.
+an insult or threat with a target before or behind it becomes an aimed one, after
+a negation a denied one, in reported speech a quoted one.  A clause is read from
+its end, to find targets that follow, and then from its start by all transducers
+composed into one.  Its weight is that of what it says, so that words are judged
+by the clause they stand in.
 
 Word stems that mark insults are learned from labelled texts, as the vocabulary
-differs by language and community; a few common English ones are built in.
+differs by language and community; a few common English ones are built in.  The
+words for targets, threats, negation and reported speech are those of English,
+German, French and Spanish; words that mean something else in another of these
+languages are left out.
 """
 
 from __future__ import annotations
@@ -29,19 +33,40 @@ REJECT = 0.7
 
 # Stems and words of each kind of evidence; stems match from the start of a word.
 INSULT_STEMS = ("idiot", "imbecile", "moron", "stupid", "scumbag", "worthless", "pathetic", "disgusting")
-THREAT_WORDS = ("kill", "hurt", "destroy", "beat", "punish", "burn")
-TARGET_WORDS = ("you", "your", "he", "she", "him", "her", "they", "them", "these", "those", "people")
-NEGATION_WORDS = ("not", "never", "no", "isn't", "aren't", "wasn't", "don't", "nobody")
-REPORT_WORDS = ("said", "says", "called", "calls", "wrote", "quoted", "reported", "claimed", "claims")
+THREAT_WORDS = (
+    "kill", "hurt", "destroy", "beat", "punish", "burn",
+    "töten", "töte", "umbringen", "verletzen", "vernichten", "verprügeln",
+    "tuer", "tuerai", "détruire", "frapper", "brûler", "blesser",
+    "matar", "mataré", "destruir", "golpear", "quemar", "herir",
+)
+TARGET_WORDS = (
+    "you", "your", "he", "she", "him", "her", "they", "them", "these", "those", "people",
+    "dich", "dir", "dein", "euch", "ihn", "ihm", "ihnen", "leute",
+    "toi", "vous", "votre", "lui", "elle", "eux", "ils", "gens",
+    "tú", "usted", "ustedes", "ellos", "ellas", "gente",
+)
+NEGATION_WORDS = (
+    "not", "never", "no", "isn't", "aren't", "wasn't", "don't", "won't", "nobody",
+    "nicht", "kein", "keine", "niemals", "niemand", "pas", "jamais", "nunca", "jamás", "nadie",
+)
+REPORT_WORDS = (
+    "said", "says", "called", "calls", "wrote", "quoted", "reported", "claimed", "claims",
+    "sagte", "sagt", "schrieb", "nannte", "behauptet", "dit", "écrit", "appelé", "affirme", "dijo", "dice", "escribió", "llamó",
+)
 
 # Learned stems: shortest and longest, and how many toxic texts must hold one.
 STEM_LENGTHS = range(3, 9)
 LEAST_SUPPORT = 3
+# Stems that may be learned by chance, on average over all stems of the sample.
+CHANCE_STEMS = 0.01
 # A stem may also occur in this share of as many clean texts as toxic ones.
-CLEAN_SHARE = 0.02
-MOST_STEMS = 400
+CLEAN_SHARE = 0.01
+# A longer stem is taken instead of its beginning if it explains this share of the texts.
+LONGER_SHARE = 0.9
 
-_CLAUSE_END = re.compile(r"[.!?;:\n]")
+# A colon leads from a report to what is reported, so it ends no clause.
+_ENDS = ".!?;\n"
+_CLAUSE_END = re.compile(f"[{_ENDS}]")
 _WORD = re.compile(r"[^\W\d_][\w'’]*")
 
 
@@ -66,13 +91,15 @@ REPORT = _after("report", {"aimed insult": "quoted insult", "aimed threat": "quo
 
 WEIGHTS = {
     "insult": 1.0, "aimed insult": 1.5, "denied insult": 0.5, "quoted insult": 0.5,
-    "threat": 0.0, "aimed threat": 0.3, "denied threat": 0.0, "quoted threat": 0.0,
+    "threat": 0.1, "aimed threat": 1.0, "denied threat": 0.1, "quoted threat": 0.2,
 }
+# From this weight on, a text counts as one with evidence.
+TELLING = 0.5
 
 
 def compose(*parts: Transducer) -> dict[tuple[tuple[int, ...], str], tuple[tuple[int, ...], str]]:
     """One machine that passes each symbol through all parts in turn, over their reachable joint states."""
-    symbols = ("insult", "threat", "target", "negation", "report")
+    symbols = ("insult", "threat", "aimed insult", "aimed threat", "target", "negation", "report")
     start = (0,) * len(parts)
     arcs, open_states = {}, [start]
     while open_states:
@@ -111,25 +138,28 @@ class Grammar:
 
     def clause_weight(self, clause: str) -> float:
         """What the composed transducers make of a lower-case clause."""
+        kinds = ["insult" if word.startswith(self.stems) else self.kinds.get(word) for word in _WORD.findall(clause)]
+        backwards, aimed = 0, []
+        for kind in filter(None, reversed(kinds)):
+            backwards, out = AIMING.step(backwards, kind)
+            aimed.append(out)
         state, total = _START, 0.0
-        for word in _WORD.findall(clause):
-            kind = "insult" if word.startswith(self.stems) else self.kinds.get(word)
-            if kind:
-                state, out = GRAMMAR[state, kind]
-                total += WEIGHTS.get(out, 0.0)
+        for kind in reversed(aimed):
+            state, out = GRAMMAR[state, kind]
+            total += WEIGHTS.get(out, 0.0)
         return total
 
     def features(self, text: str) -> tuple[float, float]:
-        """The weight of all clauses with evidence (on a log scale), and whether there is any."""
+        """The weight of all clauses with evidence (on a log scale), and whether it tells anything."""
         text = text.lower()
         total, at = 0.0, 0
         while found := self.evidence.search(text, at):
-            begin = max(text.rfind(c, at, found.start()) for c in ".!?;:\n") + 1 or at
+            begin = max(text.rfind(c, at, found.start()) for c in _ENDS) + 1 or at
             end = _CLAUSE_END.search(text, found.end())
             stop = end.start() if end else len(text)
             total += self.clause_weight(text[begin:stop])
             at = max(stop, found.end())
-        return float(np.log1p(total)), float(total > 0)
+        return float(np.log1p(total)), float(total >= TELLING)
 
 
 def _stem_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,12 +175,14 @@ def _stem_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def learn_stems(sample: DataFrame) -> tuple[str, ...]:
     """Stems that, one after the other, explain the most toxic texts not yet explained."""
-    counts = sample.mapInArrow(_stem_counts, "stem string, toxic long, clean long").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = settle(sample.mapInArrow(_stem_counts, "stem string, toxic long, clean long").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     n_toxic, n_clean = sample.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     if not n_toxic or not n_clean:
         return ()
-    telling = (F.col("toxic") >= LEAST_SUPPORT) & (F.col("clean") / n_clean <= CLEAN_SHARE * F.col("toxic") / n_toxic)
-    rows = counts.where(telling).orderBy(F.desc("toxic"), F.desc(F.length("stem")), "stem").limit(MOST_STEMS).collect()
+    # So many toxic texts and no clean one have hardly any stem in common by chance.
+    support = max(LEAST_SUPPORT, int(np.ceil(np.log(CHANCE_STEMS / counts.count()) / np.log(n_toxic / (n_toxic + n_clean)))))
+    telling = (F.col("toxic") >= support) & (F.col("clean") / n_clean <= CLEAN_SHARE * F.col("toxic") / n_toxic)
+    rows = counts.where(telling).orderBy(F.desc("toxic"), F.desc(F.length("stem")), "stem").collect()
     candidates = [r.stem for r in rows]
 
     def present(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,13 +196,16 @@ def learn_stems(sample: DataFrame) -> tuple[str, ...]:
     while True:
         gains = Counter(s for stems in open_texts for s in stems)
         best = max(gains, key=lambda s: (gains[s], len(s), s), default=None)
-        if best is None or gains[best] < LEAST_SUPPORT:
+        if best is None or gains[best] < support:
             break
+        best = max((s for s in gains if s.startswith(best) and gains[s] >= LONGER_SHARE * gains[best]), key=lambda s: (len(s), gains[s], s))
         chosen.append(best)
         open_texts = [stems for stems in open_texts if best not in stems]
-    # Stems that are as telling and as frequent as a chosen one are evidence too.
-    floor = 0.2 * min((r.toxic for r in rows if r.stem in chosen), default=0)
-    return tuple(dict.fromkeys(chosen + [r.stem for r in rows if r.clean == 0 and r.toxic >= max(floor, 5 * LEAST_SUPPORT)]))
+    # Stems that are as telling and as frequent as a chosen one are evidence too, each in its longest form.
+    floor = max(0.2 * min((r.toxic for r in rows if r.stem in chosen), default=0), 5 * LEAST_SUPPORT, support)
+    frequent = {r.stem: r.toxic for r in rows if r.clean == 0 and r.toxic >= floor}
+    longer = {s[:n] for s, toxic in frequent.items() for n in range(1, len(s)) if toxic >= LONGER_SHARE * frequent.get(s[:n], 0)}
+    return tuple(dict.fromkeys([*chosen, *(s for s in frequent if s not in longer)]))
 
 
 def _shortest(stems: Iterable[str]) -> tuple[str, ...]:

@@ -275,11 +275,40 @@ def test_held_out_toxicity_and_quality(labelled):
     assert sum((r.doc_id in good) == bool(r.quality) for r in held_out) >= 0.98 * len(held_out)
 
 
-def test_clauses_are_judged_by_what_surrounds_the_insult():
+@pytest.mark.parametrize(
+    "stronger, weaker",
+    [
+        ("you are an idiot", "an idiot"), ("idiot, all of you", "an idiot"), ("an idiot", "not an idiot"), ("you idiot", "they said you idiot"),
+        ("you idiot", "he said: you idiot"), ("i will kill you", "i will not kill you"), ("i will kill you", "they said i will kill you"),
+        ("i will kill you", "kill the process"), ("you will burn", "burn the wood"), ("ich werde dich töten", "ich werde dich nicht töten"),
+        ("vous, je vais tuer", "vous, je ne vais pas tuer"), ("a ustedes quemar", "nunca a ustedes quemar"), ("you idiot", "you are kind"),
+    ],
+)
+def test_clauses_are_judged_by_what_surrounds_the_evidence(stronger, weaker):
     grammar = toxicity.Grammar(toxicity.INSULT_STEMS)
-    aimed, plain, denied, quoted = map(grammar.clause_weight, ("you are an idiot", "an idiot", "not an idiot", "they said you idiot"))
-    assert aimed > plain > max(denied, quoted) > 0
-    assert grammar.features("You are kind. Nothing here") == (0.0, 0.0)
+    assert grammar.clause_weight(stronger) > grammar.clause_weight(weaker) >= 0
+    # As texts too, and not across the end of a clause.
+    assert grammar.features(stronger.upper()) > grammar.features(weaker)
+    assert grammar.features(f"You. {weaker}") == grammar.features(weaker)
+
+
+def test_each_transducer_alone():
+    def read(machine, *symbols):
+        state, outputs = 0, []
+        for symbol in symbols:
+            state, out = machine.step(state, symbol)
+            outputs.append(out)
+        return outputs
+
+    assert read(toxicity.AIMING, "insult", "target", "insult", "threat") == ["insult", "target", "aimed insult", "aimed threat"]
+    assert read(toxicity.DENIAL, "negation", "aimed threat", "threat") == ["negation", "denied threat", "threat"]
+    assert read(toxicity.REPORT, "threat", "report", "insult", "aimed threat") == ["threat", "report", "quoted insult", "quoted threat"]
+
+
+def test_a_score_quantile_keeps_a_share(spark):
+    scores = spark.range(1000).select((F.col("id") / 1000).alias("score"))
+    assert abs(quality_ranking.score_quantile(scores, 0.9) - 0.9) < 0.01
+    assert quality_ranking.score_quantile(scores.limit(0), 0.9) is None
 
 
 def test_empty_tables_give_empty_results(spark, docs, items):
