@@ -3,8 +3,11 @@
 A text is the set of its distinct five-word shingles.  Its signature holds one
 minimum per hash function, so two signatures agree in each place with the
 probability that the sets' similarity gives.  The forest is a number of trees,
-each reading the signature from another place on.  Documents meet in a tree when
-their readings start alike, and all that meet are compared by whole signatures.
+each an order of all documents by their signatures, read from another place on.
+Documents whose readings start alike form a region of the tree.  In it, those next
+to each other share the longest prefix, as deep as the region is crowded; similar
+neighbours are put in one group first.  The groups are then compared by whole
+signatures, so that no link is lost whose ends do not lie side by side.
 
 Documents with equal sets are reduced to one before the search.  What the search
 returns is not pairs but clusters: the documents that a chain of similar
@@ -17,6 +20,7 @@ it has members, and hides nothing.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,16 +41,25 @@ DEPTH = 2
 # Places of the whole signature that a pair must share before its texts are compared.  Of
 # pairs with just the similarity asked for, about one in 20,000 shares fewer.
 LEAST_AGREEING = 34
-# Documents that a task compares with each other at a time: a larger group is dealt out in
-# blocks, and every two blocks meet once.  Up to MOST_BLOCKS, blocks stay as small as the step
-# allows, which spreads the work; then they grow up to LARGEST_BLOCK, which saves copies of rows.
-MOST_BLOCKS = 32
-LARGEST_BLOCK = 4000
-SIGNATURE_BLOCK = 500
-SET_BLOCK = 64
 # Texts hashed at a time.
 ROWS = 500
 
+
+class Blocks(NamedTuple):
+    """How a group of documents is dealt out to tasks, in blocks of which every two meet once.
+
+    Blocks stay at the ``least`` size, which spreads the work, until there are
+    ``many``; then they grow up to the ``largest`` size, which saves copies of rows.
+    """
+
+    least: int
+    many: int
+    largest: int
+
+
+SIGNATURE_BLOCKS = Blocks(500, 8, 4000)
+SET_BLOCKS = Blocks(64, 8, 2000)
+
 _FUNCTIONS = np.random.default_rng(7).integers(1, 2**63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # Shingles hashed by all functions at a time, small enough for a processor's cache.
 _GROUP = 1 << 16
@@ -109,47 +122,100 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield rows.filter(pc.greater(pc.binary_length(sets), 0))
 
 
-# Given the values of a group, tells which of the rows ``rest`` are like row ``x``.
-Alike = Callable[[int, np.ndarray], np.ndarray]
+class Likeness(NamedTuple):
+    """How the rows of a cell compare.
+
+    ``alike`` tells which of the rows ``rest`` are like row ``x``; rows with one
+    number in ``group`` are known to be connected by alike ones.
+    """
 
+    alike: Callable[[int, np.ndarray], np.ndarray]
+    group: np.ndarray
 
-def _by_signature(values: list[bytes]) -> Alike:
-    """Whole signatures that agree in enough places."""
+
+def _by_signature(values: list[bytes]) -> Likeness:
+    """Whole signatures that agree in enough places, neighbours in the tree's order first."""
     places = np.frombuffer(b"".join(values), np.uint16).reshape(-1, SIGNATURE)
-    return lambda x, rest: np.count_nonzero(places[rest] == places[x], axis=1) >= LEAST_AGREEING
+    order = np.array(sorted(range(len(values)), key=values.__getitem__))
+    apart = np.count_nonzero(places[order[1:]] == places[order[:-1]], axis=1) < LEAST_AGREEING
+    group = np.empty(len(values), np.int64)
+    group[order] = np.cumsum(np.append(False, apart))
+    return Likeness(lambda x, rest: np.count_nonzero(places[rest] == places[x], axis=1) >= LEAST_AGREEING, group)
 
 
-def _by_set(values: list[bytes]) -> Alike:
-    """Full shingle sets that are similar enough."""
-    sizes = np.array([len(v) // 8 for v in values])
-    owner = np.repeat(np.arange(len(values)), sizes)
-    shingles, numbers = np.unique(np.frombuffer(b"".join(values), np.uint64), return_inverse=True)
-    ends = np.cumsum(sizes)
+class _Prefixes:
+    """Which texts have a shingle among their rarest ones: ``owner`` by ``number``, sorted."""
 
-    def alike(x: int, rest: np.ndarray) -> np.ndarray:
-        own = np.zeros(len(shingles), bool)
-        own[numbers[ends[x] - sizes[x] : ends[x]]] = True
-        common = np.bincount(owner[own[numbers]], minlength=len(values))[rest]
-        return 100 * common >= MIN_PERCENT * (sizes[x] + sizes[rest] - common)
+    def __init__(self, numbers: np.ndarray, owner: np.ndarray):
+        order = np.argsort(numbers, kind="stable")
+        self.numbers, self.owner = numbers[order], owner[order]
 
-    return alike
+    def holders(self, wanted: np.ndarray) -> np.ndarray:
+        first, last = (np.searchsorted(self.numbers, wanted, side) for side in ("left", "right"))
+        n = last - first
+        return self.owner[np.repeat(last - np.cumsum(n), n) + np.arange(n.sum())]
 
 
-def _chains(n: int, alike: Alike) -> Iterator[tuple[int, np.ndarray]]:
-    """The first row of every chain of alike rows, with others of the chain; each other row comes once."""
-    rest = np.arange(n)
-    while len(rest) > 1:
-        first, rest = int(rest[0]), rest[1:]
-        reached = [first]
-        while reached and len(rest):
-            near = alike(reached.pop(), rest)
-            if near.any():
-                yield first, rest[near]
-                reached += rest[near].tolist()
-                rest = rest[~near]
+def _by_set(values: list[bytes]) -> Likeness:
+    """Full shingle sets that are similar enough.
 
+    With each text's shingles put in order from rare to common, two texts with
+    enough in common share one near the start of both: among the first quarter
+    of the larger text and the first seventh of the smaller one.  Only such pairs
+    are compared, so texts that share a passage but no more cost next to nothing.
+    """
+    sizes = np.array([len(v) // 8 for v in values])
+    owner = np.repeat(np.arange(len(values)), sizes)
+    _, numbers, counts = np.unique(np.frombuffer(b"".join(values), np.uint64), return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    ranks = rank[numbers]
+    ranks = ranks[np.lexsort((ranks, owner))]
+    starts = np.cumsum(sizes) - sizes
+    place = np.arange(len(ranks)) - starts[owner]
+    # At least three quarters of the larger text, and six sevenths of the smaller one, must be in common.
+    as_larger, as_smaller = sizes + 1 + (-3 * sizes // 4), sizes + 1 + (-6 * sizes // 7)
+    larger, smaller = (_Prefixes(ranks[place < n[owner]], owner[place < n[owner]]) for n in (as_larger, as_smaller))
+    own = np.zeros(len(counts), bool)
 
-def _link_cells(compare: Callable[[list[bytes]], Alike]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def alike(x: int, rest: np.ndarray) -> np.ndarray:
+        mine = ranks[starts[x] : starts[x] + sizes[x]]
+        likely = np.zeros(len(values), bool)
+        likely[smaller.holders(mine[: as_larger[x]])] = True
+        likely[larger.holders(mine[: as_smaller[x]])] = True
+        found = np.zeros(len(rest), bool)
+        own[mine] = True
+        for i in np.flatnonzero(likely[rest]):
+            y = rest[i]
+            common = np.count_nonzero(own[ranks[starts[y] : starts[y] + sizes[y]]])
+            found[i] = 100 * common >= MIN_PERCENT * (sizes[x] + sizes[y] - common)
+        own[mine] = False
+        return found
+
+    return Likeness(alike, np.arange(len(values)))
+
+
+def _chains(likeness: Likeness) -> Iterator[tuple[int, np.ndarray]]:
+    """The first row of every chain of alike rows, with others of the chain; each other row comes once."""
+    group = likeness.group
+    rest = np.arange(len(group))
+    while len(rest) > 1:
+        first, reached = int(rest[0]), []
+        near = group[rest] == group[first]
+        while True:
+            members, rest = rest[near], rest[~near]
+            reached += members.tolist()
+            if len(others := members[members != first]):
+                yield first, others
+            near = np.zeros(len(rest), bool)
+            while reached and len(rest) and not near.any():
+                near = likeness.alike(reached.pop(), rest)
+            if not near.any():
+                break
+            near = np.isin(group[rest], group[rest[near]])
+
+
+def _link_cells(compare: Callable[[list[bytes]], Likeness]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Links the alike rows of each cell, in sorted rows of (cell, doc_id, value)."""
 
     def links(rows: pa.Table, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -157,7 +223,7 @@ def _link_cells(compare: Callable[[list[bytes]], Alike]) -> Callable[[Iterable[p
         firsts, others = [], []
         for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             if end - start > 1:
-                for first, near in _chains(end - start, compare(rows["value"].slice(start, end - start).to_pylist())):
+                for first, near in _chains(compare(rows["value"].slice(start, end - start).to_pylist())):
                     firsts.append(np.full(len(near), docs[start + first]))
                     others.append(docs[start + near])
         if firsts:
@@ -181,27 +247,32 @@ def _link_cells(compare: Callable[[list[bytes]], Alike]) -> Callable[[Iterable[p
     return run
 
 
-def _links(members: DataFrame, values: DataFrame, block: int, compare: Callable[[list[bytes]], Alike]) -> DataFrame:
+def _links(members: DataFrame, values: DataFrame, blocks: Blocks, compare: Callable[[list[bytes]], Likeness]) -> DataFrame:
     """Links (a, b) that connect the documents of each ``key`` whose values are alike, directly or by a chain.
 
-    ``members`` has (key, doc_id), ``values`` has (doc_id, value).  A key with
-    more than ``block`` documents is compared in several tasks.
+    ``members`` has (key, turn, doc_id), ``values`` has (doc_id, value), which is
+    read from byte ``turn`` on and then from its start.  A key with many documents is compared in several tasks.
     """
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / F.greatest(F.lit(block), F.least(F.col("n") / MOST_BLOCKS, F.lit(LARGEST_BLOCK))))
-    numbered = members.join(sizes, "key").withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    size = F.greatest(F.lit(blocks.least), F.least(F.col("n") / blocks.many, F.lit(blocks.largest)))
+    numbered = members.join(sizes, "key").withColumn("blocks", F.ceil(F.col("n") / size)).withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
     meetings = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: F.xxhash64("key", F.least("own", i), F.greatest("own", i)))
-    dealt = numbered.select("doc_id", F.explode(meetings).alias("cell")).join(values, "doc_id").select("cell", "doc_id", "value")
+    dealt = numbered.select("doc_id", "turn", F.explode(meetings).alias("cell")).join(values, "doc_id")
+    turned = F.concat(F.substring("value", F.col("turn") + 1, F.length("value")), F.substring("value", F.lit(1), F.col("turn")))
+    dealt = dealt.select("cell", "doc_id", F.when(F.col("turn") > 0, turned).otherwise(F.col("value")).alias("value"))
     return dealt.repartition("cell").sortWithinPartitions("cell", "doc_id").mapInArrow(_link_cells(compare), _LINK)
 
 
 def _clusters(sketches: DataFrame) -> DataFrame:
     """The documents that chains of similar signatures connect: (key, doc_id)."""
     step = 2 * SIGNATURE // TREES
-    starts = [F.xxhash64(F.lit(tree), F.substring("signature", tree * step + 1, 2 * DEPTH)) for tree in range(TREES)]
-    met = sketches.select(F.explode(F.array(*starts)).alias("key"), "doc_id")
-    likely = _links(met, sketches.select("doc_id", F.col("signature").alias("value")), SIGNATURE_BLOCK, _by_signature)
-    return settle(connected_components(likely).select(F.col("root").alias("key"), F.col("node").alias("doc_id")))
+    starts = [
+        F.struct(F.xxhash64(F.lit(tree), F.substring("signature", tree * step + 1, 2 * DEPTH)).alias("key"), F.lit(tree * step).alias("turn"))
+        for tree in range(TREES)
+    ]
+    met = sketches.select(F.explode(F.array(*starts)).alias("region"), "doc_id").select("region.key", "region.turn", "doc_id")
+    likely = _links(met, sketches.select("doc_id", F.col("signature").alias("value")), SIGNATURE_BLOCKS, _by_signature)
+    return settle(connected_components(likely).select(F.col("root").alias("key"), F.lit(0).alias("turn"), F.col("node").alias("doc_id")))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -221,7 +292,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     clusters = _clusters(distinct)
     named = measured(clusters.select(F.col("doc_id").alias("named")), 16)
     sets = texts.join(named, F.col("doc_id") == F.col("named"), "left_semi").mapInArrow(_sets, "doc_id long, value binary")
-    links = _links(clusters, sets, SET_BLOCK, _by_set)
+    links = _links(clusters, sets, SET_BLOCKS, _by_set)
     copies = members.where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     roots = connected_components(links.union(copies))
     sizes = members.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablesync.llm import chat_format, common, decontamination, host_rules, html_extraction, near_dedup, quality_ranking, source_mixing, substring_dedup, token_counts, toxicity
+from tablesync.llm import chat_format, common, components, decontamination, host_rules, html_extraction, near_dedup, quality_ranking, source_mixing, substring_dedup, token_counts, toxicity
 from tests.llm import brute_force
 
 # Columns named like those that operators use inside.
@@ -114,6 +114,14 @@ def test_lone_pairs_just_similar_enough_are_found(spark):
     assert {r.doc_id: r.component_id for r in groups.collect()} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_components_of_stars_chains_and_odd_links(spark):
+    links = [(0, i) for i in range(1, 3000)] + [(i, i + 1) for i in range(5000, 5100)] + [(7, 7), (None, 3), (9000, 8999), (8999, 9000)]
+    links += [(6000 + i, 6000 + i // 2) for i in range(1, 500)]
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long").repartition(4)).collect()
+    expected = {i: 0 for i in range(3000)} | {i: 5000 for i in range(5000, 5101)} | {i: 6000 for i in range(6000, 6500)} | {8999: 8999, 9000: 8999}
+    assert {r.node: r.root for r in found} == expected and len(found) == len(expected)
+
+
 def test_repeated_passages(docs, texts):
     found = substring_dedup.repeat_report(docs)
     assert rows_of(found, *found.columns) == sorted(brute_force.repeats(texts))
