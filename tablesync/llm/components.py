@@ -8,21 +8,16 @@ from pyspark.sql import functions as F
 from tablesync.llm.common import settle
 
 
-# A node with more than this part of all links has its smallest neighbour sent to every task; there are few such nodes.
-HOT_PART = 1 / 1000
-
-
-def _to_smallest(pairs: DataFrame, n_pairs: int, above_only: bool) -> DataFrame:
+def _to_smallest(pairs: DataFrame, above_only: bool) -> DataFrame:
     """Link the neighbours of every node, given as (node, other), to the smallest of them and the node.
 
-    The smallest neighbour is found by a partial aggregate and joined back: by a
-    broadcast for the few nodes with very many neighbours, so that no task has to
-    take in all links of one node, and by a shuffle for the others.
+    The smallest neighbour is found by a partial aggregate and joined back.  The
+    join's rows are two ids each, and adaptive execution splits a node that has
+    very many of them over several tasks.
     """
-    found = pairs.groupBy("node").agg(F.min("other").alias("least"), F.count(F.lit(1)).alias("n"))
-    least = found.select("node", F.least("node", "least").alias("least"), "n")
-    hot = F.broadcast(least.where(F.col("n") > n_pairs * HOT_PART).drop("n"))
-    joined = pairs.join(hot, "node").union(pairs.join(hot, "node", "left_anti").join(least.drop("n"), "node"))
+    least = pairs.groupBy("node").agg(F.min("other").alias("least"))
+    least = least.select("node", F.least("node", "least").alias("least"))
+    joined = pairs.join(least, "node")
     moved = joined.where(F.col("other") > F.col("node")) if above_only else joined
     links = moved.select(F.col("other").alias("node"), F.col("least").alias("other"))
     if not above_only:
@@ -51,5 +46,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     while (now := state(edges)) != before:
         before = now
         both = edges.union(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        edges = settle(_to_smallest(_to_smallest(both, 2 * now[0], above_only=True), 2 * now[0], above_only=False))
+        edges = settle(_to_smallest(_to_smallest(both, above_only=True), above_only=False))
     return edges.select("node", F.col("other").alias("root")).union(edges.select(F.col("other"), F.col("other")).distinct())
