@@ -48,6 +48,8 @@ HISTORY_SCHEMA = f"run_no int, run_at timestamp_ntz, {REPORT_SCHEMA}"
 TABLES_AT_ONCE = 4
 # The log of sync runs, and where tables that cannot be synced keep their record.
 RUNS, UNSYNCED = "_runs", "_unsynced"
+# What repairs made of change sets after a sync handled them: applied without their bad records, or withdrawn.
+REPAIRED = "repaired"
 
 
 @dataclass
@@ -59,6 +61,8 @@ class TableRun:
     rows_before: int | None = None
     rows_after: int | None = None
     error: str | None = None
+    # The change set at which the table stopped because a record does not cast.
+    bad_set: str | None = None
 
 
 def first_bad_record(rep: Replication, table_name: str, schema: StructType, sets: list[str]) -> tuple[str, int, str] | None:
@@ -120,7 +124,8 @@ def sync_one_table(
         if count_rows and rep.has_warehouse_copy(table_name):
             run.rows_before = run.rows_after = rep.warehouse_copy(table_name).count()
         return run
-    if any(v["status"] != "applied" for v in handled.values()):
+    outcomes = {**handled, **warehouse.meta(table_name).get(REPAIRED, {})}
+    if any(v["status"] in ("failed", "skipped") for v in outcomes.values()):
         run.report = [_row(s, table_name, "skipped") for s in pending]
         _commit(warehouse, table_name, None, _handled(handled, run.report, mark), stamp)
         return run
@@ -140,6 +145,7 @@ def sync_one_table(
             counts[r.set][r.action] = r.row_count
         report = [_row(s, table_name, "applied", **counts[s]) for s in applicable]
     if bad is not None:
+        run.bad_set = bad[0]
         run.error = f"{table_name}: change set {bad[0]} record {bad[1]}: column {bad[2]} does not cast"
         report_error = {"error": run.error}
         rest = [s for s in pending if s >= bad[0]]
@@ -170,6 +176,7 @@ def _handled(before: dict, report: list[dict], mark: dict | None) -> dict:
 
 def _commit(warehouse: Warehouse, table_name: str, result: DataFrame | None, meta: dict, stamp: bool) -> None:
     """Write the table (if anything was applied) and record the handled sets in the same log entry."""
+    meta = {**warehouse.meta(table_name), **meta}
     if result is not None:
         warehouse.write(table_name, result, comment=stamp_comment() if stamp else None, meta=meta)
     else:
