@@ -9,16 +9,15 @@ words are compared exactly, by hash; a window whose words start in a document
 with a smaller id is removed.  The removed windows of a passage overlap, so the
 whole repeat goes, up to its last word.
 
-Probes are reduced to distinct hashes in each task before they are shuffled,
-and hashes are cut to 32 bits within a share of their range.  A chance match
-there only means that a block is looked at more closely.
+Probes are reduced to distinct hashes in each task before they are shuffled.  A
+chance match of hashes only means that a block is looked at more closely.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,27 +33,8 @@ WINDOW = 2 * BLOCK - 1
 ALL_WORDS = (1 << 31) - 1
 # Words whose hashes a task holds before it passes them on.
 TASK_WORDS = 1_500_000
-# Bytes of text whose probes form one share of the hash range.
-SHARE_BYTES = 16 * 1024 * 1024
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_SHARE = "share int, probes binary, blocks binary, owners binary, places binary"
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Compressed integers, byte by byte of equal weight, behind their number."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
-
-
-def _unpack(data: bytes, kind: type) -> np.ndarray:
-    n, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
-    planes = pa.decompress(data[8:], decompressed_size=n * size, codec="zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, n).T).view(kind).reshape(n)
-
-
-def _gaps(values: np.ndarray) -> np.ndarray:
-    return np.diff(values, prepend=values.dtype.type(0))
 
 
 def _texts(batches: Iterable[pa.RecordBatch], columns: int) -> Iterator[list[tuple]]:
@@ -77,55 +57,39 @@ def _texts(batches: Iterable[pa.RecordBatch], columns: int) -> Iterator[list[tup
         yield group
 
 
-def _shares(n_shares: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Sends the distinct probes and the blocks of many documents to the shares of the hash range."""
-    width = -(-(1 << 64) // n_shares)
-    cut = np.uint64(max(0, (width - 1).bit_length() - 32))
-    begins = np.array([i * width for i in range(n_shares)], np.uint64)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _texts(batches, 2):
-            runs = [run_hashes(words, BLOCK) for words, _ in group]
-            # A probe that several documents of this task share is sent twice.
-            probes = np.sort(np.concatenate([np.unique(r) for r in runs]))
-            probes = probes[np.concatenate([[True, True], probes[2:] != probes[:-2]])[: len(probes)]]
-            blocks = np.concatenate([r[::BLOCK] for r in runs])
-            owners = np.repeat(np.array([doc for _, doc in group], np.int64), [len(r[::BLOCK]) for r in runs])
-            places = np.concatenate([np.arange(len(r[::BLOCK]), dtype=np.int32) for r in runs])
-            share = np.searchsorted(begins, blocks, "right") - 1
-            order = np.argsort(share, kind="stable")
-            cuts, block_cuts = np.searchsorted(probes, begins), np.searchsorted(share[order], np.arange(n_shares + 1))
-            cuts = np.append(cuts, len(probes))
-            rows = []
-            for i in range(n_shares):
-                own = order[block_cuts[i] : block_cuts[i + 1]]
-                near = ((probes[cuts[i] : cuts[i + 1]] - begins[i]) >> cut).astype(np.uint32)
-                hashes = ((blocks[own] - begins[i]) >> cut).astype(np.uint32)
-                if len(near):
-                    rows.append((i, _pack(_gaps(near)), _pack(hashes), _pack(_gaps(owners[own])), _pack(_gaps(places[own]))))
-            share_ids, *packed = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(share_ids, pa.int32()), *[pa.array(c, pa.binary()) for c in packed]],
-                names=["share", "probes", "blocks", "owners", "places"],
-            )
-
-    return run
-
-
-def _met_blocks(share: pa.Table) -> pa.Table:
-    """The blocks of a share that a probe of another document meets; each document's own probe counts once."""
-    columns = share.to_pydict()
-    probes = np.sort(np.concatenate([np.cumsum(_unpack(p, np.uint32), dtype=np.uint32) for p in columns["probes"]]))
-    twice = probes[1:][probes[1:] == probes[:-1]]
-    docs, places = [], []
-    for blocks, owners, own_places in zip(columns["blocks"], columns["owners"], columns["places"]):
-        hashes = _unpack(blocks, np.uint32)
-        at = np.searchsorted(twice, hashes)
-        met = at < len(twice)
-        met[met] = twice[at[met]] == hashes[met]
-        docs.append(np.cumsum(_unpack(owners, np.int64))[met])
-        places.append(np.cumsum(_unpack(own_places, np.int32), dtype=np.int32)[met])
-    return pa.table({"key": np.concatenate(docs), "place": np.concatenate(places)})
+def _probes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct runs of ``BLOCK`` words of many documents: how many hold one (2 stands for more), and whether it is a block."""
+    for group in _texts(batches, 2):
+        runs = [run_hashes(words, BLOCK) for words, _ in group]
+        found, n_docs = np.unique(np.concatenate([np.unique(r) for r in runs]), return_counts=True)
+        is_block = np.zeros(len(found), bool)
+        is_block[np.searchsorted(found, np.concatenate([r[::BLOCK] for r in runs]))] = True
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(found.view(np.int64)), pa.array(np.minimum(n_docs, 2).astype(np.int32)), pa.array(is_block)],
+            names=["hash", "n_docs", "is_block"],
+        )
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks of every document, by their place among its blocks."""
+    for group in _texts(batches, 2):
+        blocks = [run_hashes(words, BLOCK)[::BLOCK] for words, _ in group]
+        sizes = [len(b) for b in blocks]
+        keys = np.repeat(np.array([key for _, key in group], np.int64), sizes)
+        places = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(blocks).view(np.int64)), pa.array(keys), pa.array(places)], names=["hash", "key", "place"]
+        )
+
+
+def _met_blocks(texts: DataFrame) -> DataFrame:
+    """The places of each document's blocks that another document's probe meets: ``key, places``."""
+    probes = texts.mapInArrow(_probes, "hash long, n_docs int, is_block boolean")
+    # A block's own document is one of those that hold it.
+    shared = probes.groupBy("hash").agg(F.sum("n_docs").alias("n_docs"), F.max("is_block").alias("is_block")).where("is_block AND n_docs > 1")
+    blocks = texts.mapInArrow(_blocks, "hash long, key long, place int")
+    met = blocks.join(measured(settle(shared.select("hash")), 16), "hash", "left_semi")
+    return met.groupBy("key").agg(F.collect_list("place").alias("places"))
 
 
 def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,13 +165,11 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     whole = settle(
         texts.select("key", "doc_id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
     )
-    firsts = whole.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = measured(settle(whole.join(firsts, ["a", "b"]).where("doc_id > first_id").select("key").distinct()), 16)
+    firsts = whole.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    copied = whole.join(measured(settle(firsts), 32), ["a", "b"]).where("doc_id > first_id")
+    copies = measured(settle(copied.select("key").distinct()), 16)
     own = texts.join(copies, "key", "left_anti")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shares = int(size // SHARE_BYTES) + 1
-    shares = own.select("text", "key").mapInArrow(_shares(n_shares), _SHARE)
-    met = settle(shares.groupBy("share").applyInArrow(_met_blocks, "key long, place int").groupBy("key").agg(F.collect_list("place").alias("places")))
+    met = settle(_met_blocks(own.select("text", "key")))
     near = own.join(measured(met, 32 + 4 * F.size("places")), "key").select("text", "key", "doc_id", "places")
     windows = near.mapInArrow(_windows, "window long, doc_id long, key long, start int, starts array<int>")
     earliest = F.min("doc_id").over(Window.partitionBy("window", F.col("start").isNull()))
