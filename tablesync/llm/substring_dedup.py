@@ -84,7 +84,8 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _met_blocks(texts: DataFrame) -> DataFrame:
     """The places of each document's blocks that another document's probe meets: ``key, places``."""
-    probes = texts.mapInArrow(_probes, "hash long, n_docs int, is_block boolean")
+    # Tasks have reduced their probes already, so the rows are dealt out before they are grouped, not grouped twice.
+    probes = texts.mapInArrow(_probes, "hash long, n_docs int, is_block boolean").repartition("hash")
     # A block's own document is one of those that hold it.
     shared = probes.groupBy("hash").agg(F.sum("n_docs").alias("n_docs"), F.max("is_block").alias("is_block")).where("is_block AND n_docs > 1")
     blocks = texts.mapInArrow(_blocks, "hash long, key long, place int")
