@@ -143,3 +143,16 @@ def test_fold_equals_one_set_after_the_other(spark, frames, null_safe):
     result, counts = merge.fold_change_sets(target, *named, ["k"], ["a", "b"], settle, null_safe=null_safe)
     assert_same_rows(result.collect(), state.collect())
     assert {(r.set, r.action): r.row_count for r in counts.collect()} == expected
+
+
+def test_versions_hold_the_table_after_every_set(spark, frames):
+    target, updates, deletes = frames
+    again = spark.createDataFrame([(6, "y", 1), (6, "y", 1), (9, "r", 1), (11, "n", 1), (2, None, 5), (None, "y", 10)], SCHEMA)
+    sets = {"s1": (updates, deletes), "s2": (again, spark.createDataFrame([(11,), (1,)], "k int")), "s3": (updates, deletes)}
+    named = [reduce(DataFrame.union, [s[i].withColumn("landing_dir", F.lit(n)) for n, s in sets.items()]) for i in (0, 1)]
+    untouched, versions, _ = merge.fold_versions(target, *named, ["k"], ["a", "b"], settle)
+    versions, state = settle(versions), target
+    for name, (rows, keys) in sets.items():
+        state = settle(merge.apply_changes(state, rows, keys, ["k"], ["a", "b"]))
+        held = versions.where((F.col(merge.VALID_FROM) <= name) & F.coalesce(F.col(merge.VALID_TO) > name, F.lit(True)))
+        assert_same_rows(untouched.union(held.select("k", "a", "b")).collect(), state.collect())

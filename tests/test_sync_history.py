@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesync.plans import sync
+from tablesync.sources import fs
 from tablesync.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 
@@ -58,3 +59,17 @@ def test_failed_and_skipped_sets_are_kept(spark, tmp_path):
         failed = statuses.index("failed") if "failed" in statuses else len(statuses)
         assert statuses == ["applied"] * failed + ["failed"] * (failed < len(statuses)) + ["skipped"] * (len(statuses) - failed - 1)
         assert all((r.inserted is None) == (r.status != "applied") for r in rows)
+
+
+def test_runs_made_together_equal_runs_made_one_by_one(spark, small_dir, tmp_path):
+    names = sorted(r.landing_dir for r in spark.read.parquet(f"{small_dir}/landed_file.parquet").select("landing_dir").distinct().collect())
+    arrivals = [names[1:2], [names[0], *names[2:]]]
+    together, single = (Warehouse(spark, str(tmp_path / name)) for name in ("together", "single"))
+    sync.sync_landing_dir(spark, small_dir, together, arrivals=arrivals)
+    for i in range(len(arrivals)):
+        sync.sync_landing_dir(spark, small_dir, single, landed=[s for own in arrivals[: i + 1] for s in own])
+    assert_same_rows(*(sync.sync_history(w).drop("run_at").collect() for w in (together, single)))
+    for table in ("ENROLLMENT", "STUDENT"):
+        assert_same_rows(together.read(table).collect(), single.read(table).collect())
+    # The table's rows are written once for all runs.
+    assert len(fs.list_names(spark, f"{together.root}/ENROLLMENT")) == len(["_log", "untouched rows", "versions"])
