@@ -5,10 +5,11 @@ The landing area is read as a file stream of change records
 that something arrived: every complete change set that the table does not hold
 yet is then read whole and applied, in name order.  So a set may be spread over
 several source files and batches, and one that lands late is applied when it
-arrives.  Rows whose key no set of a batch names are written once per batch; each
-set then writes only the rows of the named keys, and a log entry puts both
-together.  It also holds the names of all sets applied, so a batch replayed after
-a restart applies nothing twice.
+arrives.  The sets of a batch are worked out together: the rows that none of them
+touches, and every version of the others, are written once per batch.  The table is
+then brought forward set by set, each with a log entry that shows it as of that set.
+The entry also holds the names of all sets applied, so a batch replayed after a
+restart applies nothing twice.
 """
 
 from __future__ import annotations
@@ -57,14 +58,11 @@ def apply_pending(
     parsed = parse_change_records(records).where(F.col("landing_dir").isin(pending))
     updates = settle(bind_fields(parsed.where(F.col("file_name") == f"{table_name}_Update.csv"), layout, schema, extra=["landing_dir"]))
     deletes = settle(bind_fields(parsed.where(F.col("file_name") == f"{table_name}_Delete.csv"), layout, schema, keys_only=True, extra=["landing_dir"]))
-    named = settle(updates.select(*keys).union(deletes.select(*keys)).where(merge.key_not_null(keys)).distinct())
-    untouched = warehouse.write_folder(table_name, target.join(named, keys, "left_anti").select(*target.columns))
-    touched = settle(target.join(named, keys, "left_semi").select(*target.columns))
+    untouched, versions, _ = merge.fold_versions(target, updates, deletes, keys, layout.non_keys, settle)
+    written, entry = warehouse.write_steps(table_name, untouched, versions), None
     for name in pending:
-        own_updates, own_deletes = (rows.where(F.col("landing_dir") == name).drop("landing_dir") for rows in (updates, deletes))
-        touched = settle(merge.apply_changes(touched, own_updates, own_deletes, keys, layout.non_keys))
         held.append(name)
-        warehouse.write(table_name, touched, meta={APPLIED_SETS: held}, beside=[untouched])
+        entry = warehouse.commit_step(table_name, written, name, meta={APPLIED_SETS: held}, previous=entry)
         if on_set_applied is not None:
             on_set_applied(name)
     return pending
