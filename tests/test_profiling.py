@@ -2,6 +2,7 @@
 
 from itertools import combinations
 
+from tablesync.operators import profiling
 from tablesync.operators.profiling import candidate_keys
 
 ROWS = [
@@ -34,3 +35,15 @@ def exhaustive(rows, columns, max_size=4):
 def test_candidate_keys_match_exhaustive_search(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     assert sorted(candidate_keys(df)) == exhaustive(ROWS, df.columns)
+
+
+def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "HASHES_PER_TASK", 500)
+    # The only rows that agree on "a" lie far apart, beyond those that are tried first.
+    df = spark.range(3000).selectExpr("id", "IF(id = 2999, 0, id) AS a", "id % 60 AS b", "id DIV 60 AS c")
+    group = f"tasks-{id(df)}"
+    spark.sparkContext.setJobGroup(group, "candidate keys")
+    assert candidate_keys(df) == [["id"], ["a", "b"], ["a", "c"], ["b", "c"]]
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s is not None) >= 3000 * 3 // 500
