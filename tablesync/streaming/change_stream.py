@@ -8,8 +8,8 @@ several source files and batches, and one that lands late is applied when it
 arrives.  The sets of a batch are worked out together: the rows that none of them
 touches, and every version of the others, are written once per batch.  The table is
 then brought forward set by set, each with a log entry that shows it as of that set.
-The entry also holds the names of all sets applied, so a batch replayed after a
-restart applies nothing twice.
+The log also says which sets are applied, so a batch replayed after a restart
+applies nothing twice.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from tablesync.operators.dictionary import TableLayout
 from tablesync.session import settle
 from tablesync.sources import fs
 from tablesync.sources.change_files import bind_fields, parse_change_records
-from tablesync.sources.warehouse import Warehouse
+from tablesync.sources.warehouse import Step, Warehouse
 
 CHANGE_RECORD_SCHEMA = "landing_dir string, file_name string, record_no bigint, raw binary"
 APPLIED_SETS = "applied_sets"
@@ -49,7 +49,7 @@ def apply_pending(
     on_set_applied: Callable[[str], None] | None = None,
 ) -> list[str]:
     """Apply the complete change sets that the table does not hold yet; returns their names."""
-    held = list(warehouse.meta(table_name).get(APPLIED_SETS, []))
+    held = set(warehouse.meta(table_name).get(APPLIED_SETS, []))
     pending = [name for name in complete_sets(records, listing) if name not in held]
     if not pending:
         return []
@@ -59,12 +59,9 @@ def apply_pending(
     updates = settle(bind_fields(parsed.where(F.col("file_name") == f"{table_name}_Update.csv"), layout, schema, extra=["landing_dir"]))
     deletes = settle(bind_fields(parsed.where(F.col("file_name") == f"{table_name}_Delete.csv"), layout, schema, keys_only=True, extra=["landing_dir"]))
     untouched, versions, _ = merge.fold_versions(target, updates, deletes, keys, layout.non_keys, settle)
-    written, entry = warehouse.write_steps(table_name, untouched, versions), None
-    for name in pending:
-        held.append(name)
-        entry = warehouse.commit_step(table_name, written, name, meta={APPLIED_SETS: held}, previous=entry)
-        if on_set_applied is not None:
-            on_set_applied(name)
+    written = warehouse.write_steps(table_name, untouched, versions)
+    steps = [Step(name, {APPLIED_SETS: [name]}) for name in pending]
+    warehouse.commit_steps(table_name, written, steps, None if on_set_applied is None else lambda step: on_set_applied(step.at))
     return pending
 
 
